@@ -233,9 +233,9 @@ class StatusFold:
 
     Layout under ``state_dir``::
 
-        input/batch_id=<b>/           messages, laid out by batch once per run
-        state/step=<n>/new=true|false the state after step n: created / carried rows
-        commits/<n>                   marker written once step n's state is complete
+        input/batch_id=<b>/   messages, laid out by batch once per run
+        state/step=<n>/       the state after step n; ``new`` marks the rows step n created
+        commits/<n>           marker written once step n's state is complete
 
     Each step reads only the previous committed step's state and writes to its
     own folder, so a state being read is never overwritten.  A step whose
@@ -243,6 +243,8 @@ class StatusFold:
     gives the same state, which makes the fold safe to resume and to retry.
     """
 
+    _STORED = T.StructType([*STATE_SCHEMA.fields, T.StructField("new", T.BooleanType())])
+
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.root = state_dir.rstrip("/")
@@ -254,32 +256,40 @@ class StatusFold:
     def _state_path(self, step: int) -> str:
         return f"{self.root}/state/step={step}"
 
+    def _stored(self, steps: list[int]) -> DataFrame:
+        return self.spark.read.schema(self._STORED).parquet(*[self._state_path(s) for s in steps])
+
     def state(self, step: int | None = None) -> DataFrame:
         """The state after ``step`` (the last committed step when None; empty before any)."""
-        steps = self.committed_steps()
         if step is None:
+            steps = self.committed_steps()
             step = steps[-1] if steps else None
         if step is None:
             return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.parquet(self._state_path(step)).select(*STATE_COLUMNS)
+        return self._stored([step]).select(*STATE_COLUMNS)
 
     def history(self) -> DataFrame:
         """Rows each committed step created, with the step number as ``batch_id``."""
         steps = self.committed_steps()
         if not steps:
             return self.spark.createDataFrame([], T.StructType([T.StructField("batch_id", T.IntegerType()), *STATE_SCHEMA.fields]))
-        paths = [f"{self._state_path(s)}/new=true" for s in steps]
-        created = self.spark.read.option("basePath", f"{self.root}/state").parquet(*paths)
-        return created.select(F.col("step").cast("int").alias("batch_id"), *STATE_COLUMNS)
+        created = self._stored(steps).where("new").withColumn("batch_id", F.regexp_extract(F.input_file_name(), r"/step=(\d+)/", 1).cast("int"))
+        return created.select("batch_id", *STATE_COLUMNS)
 
     # -- work --------------------------------------------------------------
-    def step(self, batch: DataFrame, step: int) -> None:
-        """Apply one batch as step ``step`` on top of the last committed step before it."""
-        earlier = [s for s in self.committed_steps() if s < step]
-        prior = self.state(earlier[-1]) if earlier else self.spark.createDataFrame([], STATE_SCHEMA)
+    def step(self, batch: DataFrame, step: int, prior_step: int | None = -1) -> None:
+        """Apply one batch as step ``step`` on top of the last committed step before it.
+
+        ``prior_step`` names that step when the caller already knows it
+        (``None`` for the empty start); by default the commit markers decide.
+        """
+        if prior_step == -1:
+            earlier = [s for s in self.committed_steps() if s < step]
+            prior_step = earlier[-1] if earlier else None
+        prior = self.state(prior_step) if prior_step is not None else self.spark.createDataFrame([], STATE_SCHEMA)
         created, carried = apply_status_batch(batch, prior)
         nxt = created.withColumn("new", F.lit(True)).unionByName(carried.withColumn("new", F.lit(False)))
-        nxt.write.mode("overwrite").partitionBy("new").parquet(self._state_path(step))
+        nxt.write.mode("overwrite").parquet(self._state_path(step))
         fs.touch(self.spark, f"{self.root}/commits/{step}", str(step))
 
     def run(self, messages: DataFrame, through: int | None = None) -> int | None:
@@ -291,19 +301,17 @@ class StatusFold:
         landing = f"{self.root}/input"
         if not fs.exists(self.spark, f"{landing}/_SUCCESS"):
             messages.write.mode("overwrite").partitionBy("batch_id").parquet(landing)
-        ids = [
-            r[0]
-            for r in self.spark.read.parquet(landing).select("batch_id").distinct().orderBy("batch_id").collect()
-            if r[0] is not None
-        ]
-        done = set(self.committed_steps())
-        last = max(done) if done else None
+        prefix = "batch_id="
+        ids = sorted(int(n[len(prefix):]) for n in fs.list_names(self.spark, landing) if n.startswith(prefix) and n[len(prefix):].lstrip("-").isdigit())
+        message_schema = messages.drop("batch_id").schema
+        done = self.committed_steps()
+        last = done[-1] if done else None
         for b in ids:
             if through is not None and b > through:
                 break
-            if b in done or (last is not None and b < last):
+            if last is not None and b <= last:
                 continue
-            batch = self.spark.read.option("basePath", landing).parquet(f"{landing}/batch_id={b}")
-            self.step(batch, b)
+            batch = self.spark.read.schema(message_schema).parquet(f"{landing}/{prefix}{b}").withColumn("batch_id", F.lit(b))
+            self.step(batch, b, prior_step=last)
             last = b
         return last

@@ -72,9 +72,14 @@ SELECT * FROM r WHERE reason IS NOT NULL
 """
 
 
+def history_lists(decoded: DataFrame) -> DataFrame:
+    """Per id of decoded readings: every non-null ``v`` and ``second``, duplicates kept, lists unaligned."""
+    return collect_by_key(decoded, ["id"], {"vs": "v", "seconds": "second"})
+
+
 def meter_value_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per meter id (null and '' included): every non-null reading and event second, duplicates kept."""
-    return collect_by_key(decode_meter_records(spark, data_dir), ["id"], {"vs": "v", "seconds": "second"})
+    return history_lists(decode_meter_records(spark, data_dir))
 
 
 def meter_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,3 +58,12 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from ``data_dir``; projections and filters reach the scan."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """The table ``name`` of ``data_dir`` read as a stream with a fixed schema.
+
+    A file stream watches a folder, so the folder is watched with a name
+    filter; files matching ``name`` that appear later are picked up too.
+    """
+    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
