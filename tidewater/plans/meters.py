@@ -159,20 +159,21 @@ CUSTOM_AGGREGATE_LONG_BUFFER_SQL = """
 SELECT DISTINCT "offset" % 2 AS gid, CAST(3 AS BIGINT) AS agg FROM meter_records
 """
 
-#: Sum and count of readings as a four-phase fold with a ``(total, n)`` buffer.
-SUM_COUNT_FOLD = FoldAggregate(
-    initial=F.struct(F.lit(0).cast("long").alias("total"), F.lit(0).cast("long").alias("n")),
-    update=lambda b, x: F.when(x.isNull(), b).otherwise(
-        F.struct((b["total"] + x).alias("total"), (b["n"] + F.lit(1)).alias("n"))
-    ),
-    merge=lambda a, b: F.struct((a["total"] + b["total"]).alias("total"), (a["n"] + b["n"]).alias("n")),
-)
+def sum_count_fold() -> FoldAggregate:
+    """Sum and count of readings as a four-phase fold with a ``(total, n)`` buffer."""
+    return FoldAggregate(
+        initial=F.struct(F.lit(0).cast("long").alias("total"), F.lit(0).cast("long").alias("n")),
+        update=lambda b, x: F.when(x.isNull(), b).otherwise(
+            F.struct((b["total"] + x).alias("total"), (b["n"] + F.lit(1)).alias("n"))
+        ),
+        merge=lambda a, b: F.struct((a["total"] + b["total"]).alias("total"), (a["n"] + b["n"]).alias("n")),
+    )
 
 
 def user_fold_sum_count_by_meter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per meter id: sum (as a long) and count of non-null readings, by the four-phase fold."""
     decoded = decode_meter_records(spark, data_dir).select("id", F.col("v").cast("long").alias("v"))
-    folded = SUM_COUNT_FOLD.apply(decoded, ["id"], "v", "_buf")
+    folded = sum_count_fold().apply(decoded, ["id"], "v", "_buf")
     return folded.select("id", F.col("_buf.total").alias("total"), F.col("_buf.n").alias("n"))
 
 

@@ -50,7 +50,7 @@ def customer_latest_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CUSTOMER_LATEST_NAME_SQL = """
-SELECT key, arg_max(name, (ts, "partition", "offset")) AS name, COUNT(*) AS registrations
+SELECT key, arg_max_null(name, (ts, "partition", "offset")) AS name, COUNT(*) AS registrations
 FROM (SELECT decode(key) AS key, decode(value) AS name, "timestamp" AS ts, "partition", "offset" FROM customer_messages)
 WHERE key IS NOT NULL GROUP BY key
 """
@@ -107,7 +107,7 @@ def unmatched_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 UNMATCHED_PAYMENTS_SQL = """
 WITH t AS (SELECT "partition", "offset", decode(key) AS key, decode(value) AS v FROM transaction_messages),
 p AS (SELECT "partition", "offset", key,
-        CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' AND json_type(v, '$.customer_id') = 'BIGINT'
+        CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' AND json_type(v, '$.customer_id') IN ('BIGINT', 'UBIGINT')
              THEN CAST(json_extract(v, '$.customer_id') AS BIGINT) END AS customer_id,
         CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT'
               AND json_type(v, '$.total') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
