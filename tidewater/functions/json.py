@@ -21,8 +21,8 @@ def json_object(text: Column) -> Column:
     after the closing brace give null.
     """
     parsed = F.try_parse_json(text)
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
-    return F.when(is_object & text.rlike(r"\}\s*$"), parsed)
+    braced = text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
+    return F.when(braced & parsed.isNotNull(), parsed)
 
 
 def _member_type(obj: Column, path: str) -> Column:

@@ -58,26 +58,31 @@ def file_order(lines: DataFrame) -> DataFrame:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every line of the ``eventlog*`` files with its reading position and verdict.
+    """Every line of the ``eventlog*`` files with its reading order and verdict.
 
-    Adds ``position`` (file order), ``v`` (the parsed object, null when the
-    line is not one JSON object), ``malformed``, ``is_last`` (the folder's very
-    last line), ``event`` (the ``Event`` text) and ``bad_members`` (members a
-    SQL execution line may not hold).
+    Adds ``is_live`` (the line is in the live file, read last), ``v`` (the
+    parsed object, null when the line is not one JSON object), ``malformed``,
+    ``is_last`` (the folder's very last line), ``event`` (the ``Event`` text)
+    and ``bad_members`` (members a SQL execution line may not hold).  Reading
+    order within a folder is (``is_live``, ``file``, ``line_no``).
     """
-    order = file_order(lines).select("app_dir", "file", "position")
-    located = with_folder(lines).join(order, ["app_dir", "file"], "inner")
-    last = located.groupBy("app_dir").agg(F.max(F.struct("position", "line_no")).alias("_last"))
-    located = located.join(last, "app_dir", "inner")
+    located = (
+        with_folder(lines)
+        .where(F.col("file").startswith(LIVE_FILE))
+        .withColumn("is_live", F.col("file") == F.lit(LIVE_FILE))
+    )
+    order = F.struct("is_live", "file", "line_no")
+    last = located.groupBy("app_dir").agg(F.max(order).alias("_last"))
     obj = json_object(F.col("line"))
     event = json_text(F.col("v"), "$.Event")
     allowed = F.when(event == F.lit(SQL_START), F.array(*map(F.lit, ALLOWED_MEMBERS[SQL_START]))).when(
         event == F.lit(SQL_END), F.array(*map(F.lit, ALLOWED_MEMBERS[SQL_END]))
     )
     return (
-        located.withColumn("v", obj)
+        located.join(last, "app_dir", "inner")
+        .withColumn("v", obj)
         .withColumn("malformed", F.col("v").isNull())
-        .withColumn("is_last", F.struct("position", "line_no") == F.col("_last"))
+        .withColumn("is_last", order == F.col("_last"))
         .withColumn("event", event)
         .withColumn(
             "bad_members",
@@ -97,19 +102,18 @@ def _known(event: Column) -> Column:
 def validate(lines: DataFrame) -> DataFrame:
     """Per folder: log files, live file present, malformed lines, whether the load forgives or fails."""
     folders = with_folder(lines).select("app_dir").distinct()
-    files = file_order(lines).groupBy("app_dir").agg(
-        F.count(F.lit(1)).alias("log_files"), F.bool_or(F.col("file") == F.lit(LIVE_FILE)).alias("has_live")
-    )
     checked = (
         classify_lines(lines)
         .groupBy("app_dir")
         .agg(
+            F.countDistinct("file").alias("log_files"),
+            F.bool_or("is_live").alias("has_live"),
             F.count_if("malformed").alias("malformed_lines"),
-            F.coalesce(F.bool_or(F.col("malformed") & F.col("is_last")), F.lit(False)).alias("last_line_forgiven"),
+            F.bool_or(F.col("malformed") & F.col("is_last")).alias("last_line_forgiven"),
             F.count_if(F.col("malformed") & ~F.col("is_last")).alias("_fatal"),
         )
     )
-    out = folders.join(files, "app_dir", "left").join(checked, "app_dir", "left")
+    out = folders.join(checked, "app_dir", "left")
     return out.select(
         "app_dir",
         F.coalesce("log_files", F.lit(0)).cast("long").alias("log_files"),
@@ -141,7 +145,7 @@ def load_events(lines: DataFrame, check: bool = True) -> DataFrame:
     kept = classified.where(
         ~F.col("malformed") & _known(F.col("event")) & F.coalesce(F.size("bad_members") == 0, F.lit(True))
     )
-    numbered = number_rows(kept, ["app_dir"], ["position"], "line_no", "seq")
+    numbered = number_rows(kept, ["app_dir"], ["is_live", "file"], "line_no", "seq")
     return numbered.select("app_dir", "file", "line_no", "seq", "event", F.col("line").alias("json"), "v")
 
 
