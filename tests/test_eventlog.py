@@ -89,7 +89,7 @@ def test_load_and_report(spark):
 
 
 def test_summaries(spark):
-    events = el.load_events(_lines(spark, FILES))
+    events = el.kept_events(_lines(spark, FILES))
     stages = el.stage_summary(events).collect()
     assert len(stages) == 1
     s = stages[0]

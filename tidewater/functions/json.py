@@ -7,7 +7,7 @@ not a number.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Variant type names of JSON numbers.
@@ -25,6 +25,16 @@ def json_object(text: Column) -> Column:
     return F.when(braced & parsed.isNotNull(), parsed)
 
 
+def with_json_object(df: DataFrame, text: Column, alias: str) -> DataFrame:
+    """Add column ``alias`` = :func:`json_object` of ``text``, parsed once per row.
+
+    The parse runs inside a one-row generator: the optimizer can neither copy
+    it into each later filter and projection that reads ``alias`` nor push
+    those filters beneath it, so every row is parsed exactly once.
+    """
+    return df.select("*", F.inline(F.array(F.struct(json_object(text).alias(alias)))))
+
+
 def _member_type(obj: Column, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(obj, path, "variant"))
 

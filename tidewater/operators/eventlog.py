@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.json import json_object, json_text
+from tidewater.functions.json import json_text, with_json_object
 from tidewater.operators.numbering import number_rows
+from tidewater.session import checkpoint_root
 
 #: Event types are known when they start with one of these prefixes.
 KNOWN_EVENT_PREFIXES = ("SparkListener", "org.apache.spark.")
@@ -73,14 +74,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
     order = F.struct("is_live", "file", "line_no")
     last = located.groupBy("app_dir").agg(F.max(order).alias("_last"))
-    obj = json_object(F.col("line"))
     event = json_text(F.col("v"), "$.Event")
     allowed = F.when(event == F.lit(SQL_START), F.array(*map(F.lit, ALLOWED_MEMBERS[SQL_START]))).when(
         event == F.lit(SQL_END), F.array(*map(F.lit, ALLOWED_MEMBERS[SQL_END]))
     )
     return (
-        located.join(last, "app_dir", "inner")
-        .withColumn("v", obj)
+        with_json_object(located.join(last, "app_dir", "inner"), F.col("line"), "v")
         .withColumn("malformed", F.col("v").isNull())
         .withColumn("is_last", order == F.col("_last"))
         .withColumn("event", event)
@@ -99,19 +98,14 @@ def _known(event: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def validate(lines: DataFrame) -> DataFrame:
-    """Per folder: log files, live file present, malformed lines, whether the load forgives or fails."""
+def _verdicts(lines: DataFrame, classified: DataFrame) -> DataFrame:
     folders = with_folder(lines).select("app_dir").distinct()
-    checked = (
-        classify_lines(lines)
-        .groupBy("app_dir")
-        .agg(
-            F.countDistinct("file").alias("log_files"),
-            F.bool_or("is_live").alias("has_live"),
-            F.count_if("malformed").alias("malformed_lines"),
-            F.bool_or(F.col("malformed") & F.col("is_last")).alias("last_line_forgiven"),
-            F.count_if(F.col("malformed") & ~F.col("is_last")).alias("_fatal"),
-        )
+    checked = classified.groupBy("app_dir").agg(
+        F.countDistinct("file").alias("log_files"),
+        F.bool_or("is_live").alias("has_live"),
+        F.count_if("malformed").alias("malformed_lines"),
+        F.bool_or(F.col("malformed") & F.col("is_last")).alias("last_line_forgiven"),
+        F.count_if(F.col("malformed") & ~F.col("is_last")).alias("_fatal"),
     )
     out = folders.join(checked, "app_dir", "left")
     return out.select(
@@ -124,36 +118,66 @@ def validate(lines: DataFrame) -> DataFrame:
     )
 
 
-def check_loadable(lines: DataFrame) -> None:
+def validate(lines: DataFrame) -> DataFrame:
+    """Per folder: log files, live file present, malformed lines, whether the load forgives or fails."""
+    return _verdicts(lines, classify_lines(lines))
+
+
+def check_loadable(lines: DataFrame, classified: DataFrame | None = None) -> None:
     """Raise :class:`EventLogError` naming the folders that cannot be loaded (one small job)."""
-    bad = validate(lines).where("load_fails").select("app_dir").limit(10).collect()
+    verdicts = _verdicts(lines, classified if classified is not None else classify_lines(lines))
+    bad = verdicts.where("load_fails").select("app_dir").limit(10).collect()
     if bad:
         raise EventLogError("event-log folders cannot be loaded: " + ", ".join(r[0] for r in bad))
 
 
-def load_events(lines: DataFrame, check: bool = True) -> DataFrame:
-    """The kept events of every folder, in reading order.
+def classified_lines(lines: DataFrame) -> DataFrame:
+    """:func:`classify_lines`, written once to the shared checkpoint folder.
 
-    Columns: ``app_dir, file, line_no, seq, event, json`` and the parsed object
-    ``v``.  ``seq`` numbers the folder's kept lines from 1.  With ``check``
-    the load first fails on folders without log files or with a malformed line
-    before the last one.
+    Every line is parsed once; the load check, the numbering and the
+    summaries then read the written rows instead of parsing again.
     """
+    checkpoint_root(lines.sparkSession)
+    return classify_lines(lines).checkpoint(eager=True)
+
+
+def kept_events(lines: DataFrame, check: bool = True) -> DataFrame:
+    """The kept event lines with their reading position, before numbering.
+
+    Columns: ``app_dir, is_live, file, line_no, pos`` (a struct ordering the
+    folder's lines in reading order), ``event``, ``line`` and the parsed
+    object ``v``.  Summaries that only need "the first event of a kind" order
+    by ``pos`` and need no numbering.  With ``check`` the load fails on
+    folders without log files or with a malformed line before the last one.
+    """
+    classified = classified_lines(lines)
     if check:
-        check_loadable(lines)
-    classified = classify_lines(lines)
+        check_loadable(lines, classified)
     kept = classified.where(
         ~F.col("malformed") & _known(F.col("event")) & F.coalesce(F.size("bad_members") == 0, F.lit(True))
     )
+    return kept.select(
+        "app_dir", "is_live", "file", "line_no", F.struct("is_live", "file", "line_no").alias("pos"), "event", "line", "v"
+    )
+
+
+def load_events(lines: DataFrame, check: bool = True) -> DataFrame:
+    """The kept events of every folder, in reading order.
+
+    Columns: ``app_dir, file, line_no, seq, event, json``; ``seq`` numbers
+    the folder's kept lines from 1.  Summaries read the parsed objects from
+    :func:`kept_events` instead, so the numbering moves only the text.
+    """
+    kept = kept_events(lines, check).select("app_dir", "is_live", "file", "line_no", "event", "line")
     numbered = number_rows(kept, ["app_dir"], ["is_live", "file"], "line_no", "seq")
-    return numbered.select("app_dir", "file", "line_no", "seq", "event", F.col("line").alias("json"), "v")
+    return numbered.select("app_dir", "file", "line_no", "seq", "event", F.col("line").alias("json"))
 
 
 def dropped_events(lines: DataFrame, check: bool = True) -> DataFrame:
     """One row per folder and cause of the lines the load dropped or forgave, with the line count."""
+    c = classified_lines(lines)
     if check:
-        check_loadable(lines)
-    c = classify_lines(lines)
+        check_loadable(lines, c)
     unknown = c.where(~F.col("malformed") & ~_known(F.col("event"))).select(
         "app_dir", F.lit("unknown_event").alias("reason"), F.col("event").alias("name")
     )
@@ -171,7 +195,7 @@ def dropped_events(lines: DataFrame, check: bool = True) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Summaries over loaded events (the output of load_events)
+# Summaries over kept events (kept_events or load_events)
 # ---------------------------------------------------------------------------
 
 
@@ -184,9 +208,9 @@ def _ms(path: str) -> Column:
 
 
 def _first(events: DataFrame, keys: list[str], cols: dict[str, Column]) -> DataFrame:
-    """Per key, the listed values of the first event (smallest ``seq``)."""
-    rows = events.select(*keys, "seq", *[c.alias(n) for n, c in cols.items()])
-    return rows.groupBy(*keys).agg(F.min_by(F.struct(*cols), F.col("seq")).alias("_f")).select(
+    """Per key, the listed values of the first event in reading order."""
+    rows = events.select(*keys, "pos", *[c.alias(n) for n, c in cols.items()])
+    return rows.groupBy(*keys).agg(F.min_by(F.struct(*cols), F.col("pos")).alias("_f")).select(
         *keys, *[F.col(f"_f.{n}").alias(n) for n in cols]
     )
 
@@ -204,7 +228,6 @@ def event_type_counts(events: DataFrame) -> DataFrame:
 def _task_ends(events: DataFrame) -> DataFrame:
     return _of_type(events, "SparkListenerTaskEnd").select(
         "app_dir",
-        "seq",
         _get("$['Stage ID']", "bigint").alias("stage_id"),
         _get("$['Stage Attempt ID']", "int").alias("attempt_id"),
         _get("$['Task Info']['Task ID']", "bigint").alias("task_id"),

@@ -12,7 +12,7 @@ from tidewater.functions.decode import (
     token,
     utf8,
 )
-from tidewater.functions.json import json_integer, json_number, json_object
+from tidewater.functions.json import json_integer, json_number, with_json_object
 
 
 def parse_delimited(df: DataFrame, text_col: str, fields: list[tuple[str, str]], sep: str = ",") -> DataFrame:
@@ -54,7 +54,8 @@ def decode_payments(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     number; text totals, nulls, missing members and bad JSON give null.
     """
     text = utf8("value")
-    obj = json_object(text)
+    parsed = with_json_object(messages.select("partition", "offset", "timestamp", "key", text.alias("_text")), F.col("_text"), "_obj")
+    obj = F.col("_obj")
     cols = [
         "partition",
         "offset",
@@ -64,5 +65,5 @@ def decode_payments(messages: DataFrame, keep_value: bool = False) -> DataFrame:
         json_number(obj, "$.total").alias("total"),
     ]
     if keep_value:
-        cols += [text.alias("value"), obj.isNotNull().alias("is_object")]
-    return messages.select(*cols)
+        cols += [F.col("_text").alias("value"), obj.isNotNull().alias("is_object")]
+    return parsed.select(*cols)

@@ -13,7 +13,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return el.load_events(_lines(spark, data_dir))
+    return el.kept_events(_lines(spark, data_dir))
 
 
 def event_log_file_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def event_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _events(spark, data_dir).drop("v")
+    return el.load_events(_lines(spark, data_dir))
 
 
 def dropped_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def dropped_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return el.event_type_counts(_events(spark, data_dir))
+    return el.event_type_counts(el.load_events(_lines(spark, data_dir)))
 
 
 def job_summary(spark: SparkSession, data_dir: str) -> DataFrame:
