@@ -133,3 +133,34 @@ def test_row_numbering_spans_chunks(spark):
     for g, pairs in by_group.items():
         pairs.sort()
         assert [n for _, n in pairs] == list(range(1, len(pairs) + 1))
+
+
+def test_read_event_log_folders(spark, tmp_path):
+    import gzip
+
+    from tidewater.sources.eventlogs import read_event_logs
+
+    app = tmp_path / "logs" / "app-1"
+    app.mkdir(parents=True)
+    for name, lines in FILES.items():
+        text = "\n".join(lines) + "\n"
+        if name.endswith(".gz"):
+            with gzip.open(app / name, "wt", encoding="utf-8") as f:
+                f.write(text)
+        else:
+            (app / name).write_text(text, encoding="utf-8")
+    lines = read_event_logs(spark, str(tmp_path / "logs"))
+    got = {(r.path.rsplit("/", 1)[1], r.line_no): r.line for r in lines.collect()}
+    want = {(n, i + 1): t for n, ls in FILES.items() if n.startswith("eventlog") for i, t in enumerate(ls)}
+    assert got == want
+    events = el.load_events(lines).orderBy("seq").collect()
+    assert [r.event for r in events][:2] == ["SparkListenerLogStart", "SparkListenerApplicationStart"]
+
+
+def test_read_event_logs_without_logs_fails(spark, tmp_path):
+    from tidewater.sources.eventlogs import read_event_logs
+
+    (tmp_path / "app").mkdir()
+    (tmp_path / "app" / "notes.txt").write_text("x")
+    with pytest.raises(el.EventLogError):
+        read_event_logs(spark, str(tmp_path))
