@@ -73,3 +73,13 @@ def sql_execution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def app_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     events = _events(spark, data_dir)
     return el.app_summary(events, el.job_summary(events), el.stage_summary(events))
+
+
+EVENT_LOG_FILE_ORDER_SQL = """
+WITH f AS (
+  SELECT regexp_extract(path, '^(.*)/[^/]*$', 1) AS app_dir, regexp_extract(path, '[^/]*$', 0) AS file, count(*) AS lines
+  FROM log_lines GROUP BY 1, 2
+)
+SELECT app_dir, file, CAST(row_number() OVER (PARTITION BY app_dir ORDER BY file = 'eventlog', file) AS INTEGER) AS position, lines
+FROM f WHERE file LIKE 'eventlog%'
+"""

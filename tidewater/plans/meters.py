@@ -181,3 +181,45 @@ USER_FOLD_SUM_COUNT_BY_METER_SQL = r"""
 WITH d AS (""" + DECODE_METER_RECORDS_SQL + r""")
 SELECT id, CAST(COALESCE(SUM(v), 0) AS BIGINT) AS total, CAST(COUNT(v) AS BIGINT) AS n FROM d GROUP BY id
 """
+
+
+#: Decoded readings with the broker timestamp, as a DuckDB subquery for the statements below.
+_DECODED_WITH_TIME_SQL = r"""(
+  WITH t AS (SELECT "partition", "offset", "timestamp" AS ts, string_split(decode(value), ',') AS tok FROM meter_records),
+  p AS (SELECT "partition", "offset", ts, tok[1] AS id, trim(tok[2]) AS t2, trim(tok[3]) AS t3 FROM t)
+  SELECT "partition", "offset", ts, id,
+    CASE WHEN regexp_full_match(t2, '[+-]?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(regexp_extract(t2, '^([+-]?[0-9]+)', 1) AS INTEGER) END AS v,
+    CASE WHEN regexp_full_match(t3, '[+-]?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(regexp_extract(t3, '^([+-]?[0-9]+)', 1) AS BIGINT) END AS second
+  FROM p
+)"""
+
+METER_VALUE_LISTS_SQL = f"""
+SELECT id, coalesce(list(v) FILTER (WHERE v IS NOT NULL), []) AS vs,
+       coalesce(list(second) FILTER (WHERE second IS NOT NULL), []) AS seconds
+FROM {_DECODED_WITH_TIME_SQL} GROUP BY id
+"""
+
+METER_HISTORY_FROM_SPLIT_SQL = f"""
+SELECT id, coalesce(list(v) FILTER (WHERE v IS NOT NULL), []) AS vs,
+       coalesce(list(second) FILTER (WHERE second IS NOT NULL), []) AS seconds
+FROM {_DECODED_WITH_TIME_SQL} WHERE ts >= TIMESTAMPTZ '2022-12-16 00:00:00+00' GROUP BY id
+"""
+
+METER_DISTINCT_VALUES_SQL = f"""
+SELECT id, coalesce(list(DISTINCT v) FILTER (WHERE v IS NOT NULL), []) AS "values" FROM {_DECODED_WITH_TIME_SQL} GROUP BY id
+"""
+
+METER_LATEST_READING_SQL = f"""
+SELECT id, arg_max_null(v, (second, ts, "partition", "offset")) AS v, max(second) AS second,
+       to_timestamp(max(second)) AS event_time,
+       arg_max_null("partition", (second, ts, "partition", "offset")) AS "partition",
+       arg_max_null("offset", (second, ts, "partition", "offset")) AS "offset"
+FROM {_DECODED_WITH_TIME_SQL} WHERE id IS NOT NULL AND second IS NOT NULL GROUP BY id
+"""
+
+LATE_READINGS_REPORT_SQL = f"""
+SELECT id, count(*) AS late_records,
+       CAST(max(floor((epoch_us(ts) - second * 1000000) / 1000000)) AS BIGINT) AS max_delay_seconds
+FROM {_DECODED_WITH_TIME_SQL}
+WHERE second IS NOT NULL AND epoch_us(ts) - second * 1000000 > 10000000 GROUP BY id
+"""

@@ -107,3 +107,36 @@ def parcel_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def parcel_ever_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per code: whether any batch's state marked it delivered, its latest date and batch count."""
     return ever_delivered(status_history(_messages(spark, data_dir)))
+
+
+_ENTRIES_SQL = """(
+  SELECT msg_id, batch_id, code, pos, e.status AS status, e.date AS date
+  FROM (SELECT msg_id, batch_id, code, unnest(statuses) AS e, generate_subscripts(statuses, 1) AS pos FROM status_batches)
+)"""
+
+LATEST_STATUS_BY_PARCEL_SQL = f"""
+SELECT code,
+  arg_max_null(status, (date IS NOT NULL, coalesce(date, ''), msg_id, pos)) AS status,
+  arg_max_null(date, (date IS NOT NULL, coalesce(date, ''), msg_id, pos)) AS date,
+  arg_max_null(msg_id, (date IS NOT NULL, coalesce(date, ''), msg_id, pos)) AS msg_id,
+  arg_max_null(batch_id, (date IS NOT NULL, coalesce(date, ''), msg_id, pos)) AS batch_id
+FROM {_ENTRIES_SQL} WHERE code IS NOT NULL GROUP BY code
+"""
+
+DISTINCT_STATUSES_BY_PARCEL_SQL = f"""
+SELECT code, coalesce(list(DISTINCT status) FILTER (WHERE status IS NOT NULL), []) AS statuses
+FROM {_ENTRIES_SQL} WHERE code IS NOT NULL GROUP BY code
+"""
+
+STATUS_BATCH_VALIDATION_SQL = r"""
+SELECT * FROM (
+  SELECT msg_id, batch_id, code,
+    code IS NULL AS null_code,
+    coalesce(len(statuses) = 0, true) AS no_statuses,
+    coalesce(list_bool_or(list_transform(statuses, lambda x: x.status IS NULL)), false) AS null_status,
+    coalesce(list_bool_or(list_transform(statuses, lambda x: x.date IS NULL)), false) AS null_date,
+    coalesce(list_bool_or(list_transform(statuses, lambda x: x.date IS NOT NULL
+      AND NOT regexp_full_match(x.date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}'))), false) AS bad_date
+  FROM status_batches
+) WHERE null_code OR no_statuses OR null_status OR null_date OR bad_date
+"""

@@ -135,3 +135,36 @@ def payment_join_latest_name(spark: SparkSession, data_dir: str) -> DataFrame:
     names = latest_names(_registrations(spark, data_dir)).select("key", "name")
     return pays.join(names, "key", "inner").select("partition", "offset", "key", "name", "total")
 
+
+
+#: Decoded payments as a DuckDB subquery for the statements below.
+_PAYMENTS_SQL = r"""(
+  WITH t AS (SELECT "partition", "offset", decode(key) AS key, decode(value) AS v,
+                    CASE WHEN json_valid(decode(value)) THEN decode(value) ELSE '{}' END AS j
+             FROM transaction_messages)
+  SELECT "partition", "offset", key,
+    CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' AND json_type(j, '$.customer_id') IN ('BIGINT', 'UBIGINT')
+         THEN CAST(json_extract(j, '$.customer_id') AS BIGINT) END AS customer_id,
+    CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' AND json_type(j, '$.total') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+         THEN CAST(json_extract(j, '$.total') AS DOUBLE) END AS total
+  FROM t
+)"""
+
+DECODE_TRANSACTION_MESSAGES_SQL = f"""SELECT * FROM {_PAYMENTS_SQL}"""
+
+PAYMENT_JOIN_LATEST_NAME_SQL = f"""
+WITH n AS (
+  SELECT key, arg_max_null(name, (ts, "partition", "offset")) AS name
+  FROM (SELECT decode(key) AS key, decode(value) AS name, "timestamp" AS ts, "partition", "offset" FROM customer_messages)
+  WHERE key IS NOT NULL GROUP BY key
+)
+SELECT p."partition", p."offset", p.key, n.name, p.total FROM {_PAYMENTS_SQL} p JOIN n ON p.key = n.key
+"""
+
+CUSTOMER_PAYMENT_HISTORY_SQL = f"""
+WITH c AS (SELECT decode(key) AS key, decode(value) AS name FROM customer_messages),
+j AS (SELECT c.key, c.name, p.total FROM c JOIN {_PAYMENTS_SQL} p ON c.key = p.key)
+SELECT key, coalesce(list(total) FILTER (WHERE total IS NOT NULL), []) AS totals,
+       coalesce(list(DISTINCT name) FILTER (WHERE name IS NOT NULL), []) AS names, count(*) AS pairs
+FROM j GROUP BY key
+"""
