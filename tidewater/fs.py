@@ -55,3 +55,9 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
     q, _ = _path(spark, dst)
     if not fs.rename(p, q):
         raise OSError(f"could not rename {src} to {dst}")
+
+
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """Total bytes of the files under ``path``."""
+    p, fs = _path(spark, path)
+    return int(fs.getContentSummary(p).getLength())
