@@ -154,7 +154,7 @@ def kept_events(lines: DataFrame, check: bool = True) -> DataFrame:
     if check:
         check_loadable(lines, classified)
     kept = classified.where(
-        ~F.col("malformed") & _known(F.col("event")) & F.coalesce(F.size("bad_members") == 0, F.lit(True))
+        ~F.col("malformed") & _known(F.col("event")) & (F.col("bad_members").isNull() | (F.size("bad_members") == 0))
     )
     return kept.select(
         "app_dir", "is_live", "file", "line_no", F.struct("is_live", "file", "line_no").alias("pos"), "event", "line", "v"
@@ -182,7 +182,7 @@ def dropped_events(lines: DataFrame, check: bool = True) -> DataFrame:
         "app_dir", F.lit("unknown_event").alias("reason"), F.col("event").alias("name")
     )
     members = (
-        c.where(~F.col("malformed") & _known(F.col("event")) & (F.size("bad_members") > 0))
+        c.where(~F.col("malformed") & _known(F.col("event")) & F.col("bad_members").isNotNull() & (F.size("bad_members") > 0))
         .select("app_dir", "event", F.explode("bad_members").alias("_m"))
         .select("app_dir", F.lit("unknown_property").alias("reason"), F.concat_ws(".", "event", "_m").alias("name"))
     )

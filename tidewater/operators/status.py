@@ -218,7 +218,7 @@ def status_problems(messages: DataFrame) -> DataFrame:
         "batch_id",
         "code",
         F.col("code").isNull().alias("null_code"),
-        F.coalesce(F.size(entries) == 0, F.lit(True)).alias("no_statuses"),
+        (entries.isNull() | (F.size(entries) == 0)).alias("no_statuses"),
         F.coalesce(F.exists(entries, lambda e: e["status"].isNull()), F.lit(False)).alias("null_status"),
         F.coalesce(F.exists(entries, lambda e: e["date"].isNull()), F.lit(False)).alias("null_date"),
         F.coalesce(

@@ -104,10 +104,8 @@ def meter_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per meter id: readings appended more than the lateness tolerance after their event time."""
     decoded = decode_readings(_records(spark, data_dir), keep=("timestamp",))
-    delay_us = F.unix_micros("timestamp") - F.col("second") * F.lit(1_000_000)
-    late = decoded.where(F.col("event_time").isNotNull()).withColumn("_delay_us", delay_us).where(
-        F.col("_delay_us") > F.lit(LATENESS_SECONDS * 1_000_000)
-    )
+    delay_us = F.unix_micros("timestamp") - F.unix_micros("event_time")
+    late = decoded.withColumn("_delay_us", delay_us).where(F.col("_delay_us") > F.lit(LATENESS_SECONDS * 1_000_000))
     return late.groupBy("id").agg(
         F.count(F.lit(1)).alias("late_records"),
         floor_div(F.max("_delay_us"), 1_000_000).alias("max_delay_seconds"),

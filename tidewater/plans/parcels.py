@@ -69,19 +69,21 @@ def run_fold(spark: SparkSession, messages: DataFrame, state_dir: str | None = N
     return fold
 
 
-def parcel_status_fold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final state after applying every batch in order from empty state."""
-    return run_fold(spark, _messages(spark, data_dir)).state()
+def parcel_status_fold(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The final state after applying every batch in order from empty state (resumes in ``state_dir``)."""
+    return run_fold(spark, _messages(spark, data_dir), state_dir).state()
 
 
-def parcel_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def parcel_status_history(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Per batch, the state rows it created (flags against the previous batch's state)."""
-    return run_fold(spark, _messages(spark, data_dir)).history()
+    return run_fold(spark, _messages(spark, data_dir), state_dir).history()
 
 
-def parcel_status_fold_resume(spark: SparkSession, data_dir: str, stop_after: int = AUDIT_BATCH) -> DataFrame:
+def parcel_status_fold_resume(
+    spark: SparkSession, data_dir: str, stop_after: int = AUDIT_BATCH, state_dir: str | None = None
+) -> DataFrame:
     """Run the fold through ``stop_after``, stop, then resume from the saved state to the last batch."""
-    state_dir = work_dir(spark, "status-fold")
+    state_dir = state_dir or work_dir(spark, "status-fold")
     run_fold(spark, _messages(spark, data_dir), state_dir, through=stop_after)
     return run_fold(spark, _messages(spark, data_dir), state_dir).state()
 
