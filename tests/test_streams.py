@@ -77,3 +77,18 @@ def test_stream_fold_equals_batch_fold(spark, sf001):
     last_batch = max(r[0] for r in msgs.select("batch_id").distinct().collect())
     fold.step(msgs.where(F.col("batch_id") == F.lit(last_batch)), steps[-1])
     assert rows(fold.state(steps[-1])) == before
+
+
+def test_memory_and_parquet_sinks(spark, tmp_path):
+    from tidewater.streaming.sinks import write_stream
+
+    src = tmp_path / "in"
+    src.mkdir()
+    spark.range(5).write.parquet(str(src / "a"))
+    stream = spark.readStream.schema("id long").parquet(str(src / "a"))
+    q = write_stream(stream, "memory", name="sink_test_rows", checkpoint=str(tmp_path / "ck1"), available_now=True)
+    q.awaitTermination()
+    assert sorted(r.id for r in spark.table("sink_test_rows").collect()) == [0, 1, 2, 3, 4]
+    q = write_stream(stream, "parquet", checkpoint=str(tmp_path / "ck2"), available_now=True, path=str(tmp_path / "out"))
+    q.awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 5

@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from tidewater import fs
 from tidewater.functions.flags import latch, toggle
+from tidewater.operators.joins import attach_state, untouched
 
 #: Status that marks a parcel as being at a pickup point.
 PICKUP = "PDD"
@@ -103,7 +104,7 @@ def apply_status_batch(batch: DataFrame, state: DataFrame) -> tuple[DataFrame, D
     prior = state.select(
         "code", F.col("pdd").alias("_prior_pdd"), F.col("currently_pdd").alias("_prior_cp")
     )
-    joined = decisive.join(prior, "code", "left")
+    joined = attach_state(decisive, prior, ["code"])
     created = joined.select(
         "code",
         *_transition(
@@ -114,7 +115,7 @@ def apply_status_batch(batch: DataFrame, state: DataFrame) -> tuple[DataFrame, D
         ),
     )
     named = batch.select("code").where(F.col("code").isNotNull())
-    carried = state.join(named, "code", "left_anti").select(*STATE_COLUMNS)
+    carried = untouched(state, named, ["code"]).select(*STATE_COLUMNS)
     return created, carried
 
 

@@ -15,6 +15,7 @@ from tidewater.functions.time import floor_div
 from tidewater.operators.aggregates import FoldAggregate, collect_by_key, distinct_by_key, latest_by_key
 from tidewater.operators.records import decode_readings
 from tidewater.sources.tables import read_table
+from tidewater.streaming.sinks import materialize
 
 #: Event-time lateness the running history tolerates.
 LATENESS_SECONDS = 10
@@ -116,7 +117,7 @@ def materialize_decoded_readings(spark: SparkSession, data_dir: str) -> DataFram
     """Decode every record, keep none (``noop`` sink), and report how many rows were computed."""
     seen = Observation("decoded")
     decoded = decode_meter_records(spark, data_dir).observe(seen, F.count(F.lit(1)).alias("records"))
-    decoded.write.format("noop").mode("overwrite").save()
+    materialize(decoded)
     return spark.createDataFrame([(int(seen.get["records"]),)], "records bigint")
 
 
