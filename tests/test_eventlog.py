@@ -164,3 +164,20 @@ def test_read_event_logs_without_logs_fails(spark, tmp_path):
     (tmp_path / "app" / "notes.txt").write_text("x")
     with pytest.raises(el.EventLogError):
         read_event_logs(spark, str(tmp_path))
+
+
+def test_quantiles_within_rank_tolerance(spark):
+    import random
+
+    rnd = random.Random(11)
+    runs = [rnd.choice([rnd.randrange(0, 50), rnd.randrange(0, 5000)]) for _ in range(1500)]
+    # Made-up task ends of one stage attempt, plus a live file holding only the start line.
+    files = {"eventlog": [_line("SparkListenerLogStart")] + [_task(3, i, "1", r, 0) for i, r in enumerate(runs)]}
+    q = el.stage_task_quantiles(el.kept_events(_lines(spark, files))).collect()[0]
+    ordered = sorted(runs)
+    n = len(ordered)
+    assert q.tasks == n
+    for p, value in ((0.25, q.p25), (0.5, q.p50), (0.75, q.p75), (0.95, q.p95)):
+        ranks = [i + 1 for i, v in enumerate(ordered) if v == value]
+        assert ranks, value
+        assert any(abs(r - p * n) <= 0.01 * n + 1 for r in ranks)

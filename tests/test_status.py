@@ -27,7 +27,7 @@ def _apply(spark, state, batch_rows):
 D = "2022-12-06 "
 
 
-def _reference_state(spark):
+def _example_state(spark):
     """The three batches of the parcel example, checked after each batch; returns the final state."""
     empty = spark.createDataFrame([], STATE_SCHEMA)
     s1 = _apply(spark, empty, [(1, 1, "001", [("PDD", D + "12:00")])])
@@ -39,8 +39,8 @@ def _reference_state(spark):
     return s3
 
 
-def test_reference_batches_and_summary(spark):
-    summary = status_summary(_reference_state(spark))
+def test_example_batches_and_summary(spark):
+    summary = status_summary(_example_state(spark))
     assert rows(summary) == tuples([("001", True, False, True), ("002", True, True, False)])
 
 
@@ -57,7 +57,7 @@ def test_reference_batches_and_summary(spark):
     ],
 )
 def test_edge_cases(spark, statuses, code, want):
-    s3 = _reference_state(spark)
+    s3 = _example_state(spark)
     out = _apply(spark, s3, [(9, 4, code, statuses)])
     got = [tuple(r) for r in out.collect() if r.code == code]
     assert got == ([want] if want else [])

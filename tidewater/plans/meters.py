@@ -121,7 +121,7 @@ def materialize_decoded_readings(spark: SparkSession, data_dir: str) -> DataFram
     return spark.createDataFrame([(int(seen.get["records"]),)], "records bigint")
 
 
-#: The reference aggregate's phases are constants that ignore the input: 0, 1, 2, 3.
+#: Phases of the demonstration aggregate, constants that ignore the input: initialize 0, update 1, merge 2, evaluate 3.
 CONSTANT_PHASES = (0, 1, 2, 3)
 
 
@@ -145,7 +145,11 @@ def _by_offset_parity(spark: SparkSession, data_dir: str, struct: bool) -> DataF
 
 
 def custom_aggregate_long_buffer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four-phase constant aggregate with a long buffer, per ``offset % 2``: always 3."""
+    """The four-phase demonstration aggregate with a long buffer, per ``offset % 2``: always 3.
+
+    Its phases are constants, so it shows the initialize / update / merge /
+    evaluate contract itself: the result is 3 however the rows are split.
+    """
     return _by_offset_parity(spark, data_dir, struct=False)
 
 
