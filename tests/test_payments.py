@@ -39,3 +39,29 @@ def test_latest_name_ties_and_deletions(spark):
     )
     got = rows(latest_names(decode_registrations(regs)))
     assert got == tuples([("1", "b", 2), ("2", None, 2)])
+
+
+def test_payment_quarantine_reasons(spark, tmp_path):
+    import datetime as dt
+
+    from tidewater.plans.payments import payment_decode_quarantine
+
+    t = dt.datetime(2022, 12, 1)
+    # Made-up payment messages for the test, one per problem plus a clean one.
+    values = [
+        (b"1", None),
+        (b"1", b'{"customer_id": 1, "total":'),
+        (b"1", b"[1, 2]"),
+        (b"1", b'{"total": 5}'),
+        (b"1", b'{"customer_id": 1, "total": "12.50"}'),
+        (b" 1", b'{"customer_id": 1, "total": 5}'),
+        (None, b'{"customer_id": 1, "total": 5}'),
+        (b"1", b'{"customer_id": 1,\n "total": 105}'),
+    ]
+    rows_in = [(k, v, "payments.transactions", 0, i, t, 0) for i, (k, v) in enumerate(values)]
+    df = spark.createDataFrame(
+        rows_in, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    )
+    df.write.parquet(str(tmp_path / "transaction_messages.parquet"))
+    got = {r.offset: r.reason for r in payment_decode_quarantine(spark, str(tmp_path)).collect()}
+    assert got == {0: "null_value", 1: "bad_json", 2: "bad_json", 3: "no_customer_id", 4: "no_total", 5: "key_mismatch", 6: "key_mismatch"}
