@@ -141,18 +141,7 @@ def classified_lines(lines: DataFrame) -> DataFrame:
     return classify_lines(lines).checkpoint(eager=True)
 
 
-def kept_events(lines: DataFrame, check: bool = True) -> DataFrame:
-    """The kept event lines with their reading position, before numbering.
-
-    Columns: ``app_dir, is_live, file, line_no, pos`` (a struct ordering the
-    folder's lines in reading order), ``event``, ``line`` and the parsed
-    object ``v``.  Summaries that only need "the first event of a kind" order
-    by ``pos`` and need no numbering.  With ``check`` the load fails on
-    folders without log files or with a malformed line before the last one.
-    """
-    classified = classified_lines(lines)
-    if check:
-        check_loadable(lines, classified)
+def _kept(classified: DataFrame) -> DataFrame:
     kept = classified.where(
         ~F.col("malformed") & _known(F.col("event")) & (F.col("bad_members").isNull() | (F.size("bad_members") == 0))
     )
@@ -161,23 +150,14 @@ def kept_events(lines: DataFrame, check: bool = True) -> DataFrame:
     )
 
 
-def load_events(lines: DataFrame, check: bool = True) -> DataFrame:
-    """The kept events of every folder, in reading order.
-
-    Columns: ``app_dir, file, line_no, seq, event, json``; ``seq`` numbers
-    the folder's kept lines from 1.  Summaries read the parsed objects from
-    :func:`kept_events` instead, so the numbering moves only the text.
-    """
-    kept = kept_events(lines, check).select("app_dir", "is_live", "file", "line_no", "event", "line")
-    numbered = number_rows(kept, ["app_dir"], ["is_live", "file"], "line_no", "seq")
+def _numbered(kept: DataFrame) -> DataFrame:
+    narrow = kept.select("app_dir", "is_live", "file", "line_no", "event", "line")
+    numbered = number_rows(narrow, ["app_dir"], ["is_live", "file"], "line_no", "seq")
     return numbered.select("app_dir", "file", "line_no", "seq", "event", F.col("line").alias("json"))
 
 
-def dropped_events(lines: DataFrame, check: bool = True) -> DataFrame:
-    """One row per folder and cause of the lines the load dropped or forgave, with the line count."""
-    c = classified_lines(lines)
-    if check:
-        check_loadable(lines, c)
+def _dropped(classified: DataFrame) -> DataFrame:
+    c = classified
     unknown = c.where(~F.col("malformed") & ~_known(F.col("event"))).select(
         "app_dir", F.lit("unknown_event").alias("reason"), F.col("event").alias("name")
     )
@@ -194,6 +174,46 @@ def dropped_events(lines: DataFrame, check: bool = True) -> DataFrame:
     )
 
 
+def _loaded(lines: DataFrame, check: bool) -> DataFrame:
+    classified = classified_lines(lines)
+    if check:
+        check_loadable(lines, classified)
+    return classified
+
+
+def kept_events(lines: DataFrame, check: bool = True) -> DataFrame:
+    """The kept event lines with their reading position, before numbering.
+
+    Columns: ``app_dir, is_live, file, line_no, pos`` (a struct ordering the
+    folder's lines in reading order), ``event``, ``line`` and the parsed
+    object ``v``.  Summaries that only need "the first event of a kind" order
+    by ``pos`` and need no numbering.  With ``check`` the load fails on
+    folders without log files or with a malformed line before the last one.
+    """
+    return _kept(_loaded(lines, check))
+
+
+def load_events(lines: DataFrame, check: bool = True) -> DataFrame:
+    """The kept events of every folder, in reading order.
+
+    Columns: ``app_dir, file, line_no, seq, event, json``; ``seq`` numbers
+    the folder's kept lines from 1.  Summaries read the parsed objects from
+    :func:`kept_events` instead, so the numbering moves only the text.
+    """
+    return _numbered(_kept(_loaded(lines, check)))
+
+
+def load_with_report(lines: DataFrame, check: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The loaded events and, from the same parsed lines, the report of what was dropped or forgiven."""
+    classified = _loaded(lines, check)
+    return _numbered(_kept(classified)), _dropped(classified)
+
+
+def dropped_events(lines: DataFrame, check: bool = True) -> DataFrame:
+    """One row per folder and cause of the lines the load dropped or forgave, with the line count."""
+    return _dropped(_loaded(lines, check))
+
+
 # ---------------------------------------------------------------------------
 # Summaries over kept events (kept_events or load_events)
 # ---------------------------------------------------------------------------

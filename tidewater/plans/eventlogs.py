@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import eventlog as el
+from tidewater.session import work_dir
 from tidewater.sources.tables import read_table
 
 
@@ -24,8 +25,11 @@ def event_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return el.validate(_lines(spark, data_dir))
 
 
-def event_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return el.load_events(_lines(spark, data_dir))
+def event_log_load(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """The ordered, decoded events; the dropped-event report is written to ``report_dir`` as a side output."""
+    events, report = el.load_with_report(_lines(spark, data_dir))
+    report.write.mode("overwrite").parquet(report_dir or work_dir(spark, "dropped-events"))
+    return events
 
 
 def dropped_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
