@@ -181,3 +181,10 @@ def test_quantiles_within_rank_tolerance(spark):
         ranks = [i + 1 for i, v in enumerate(ordered) if v == value]
         assert ranks, value
         assert any(abs(r - p * n) <= 0.01 * n + 1 for r in ranks)
+
+
+def test_stage_skew(spark):
+    # Made-up task ends: one slow task on executor 9.
+    files = {"eventlog": [_task(5, i, "1", 10, 0) for i in range(5)] + [_task(5, 99, "9", 200, 0)]}
+    r = el.stage_skew(el.kept_events(_lines(spark, files))).collect()[0]
+    assert (r.tasks, r.median_run_ms, r.max_run_ms, r.skew, r.slowest_task, r.slowest_executor) == (6, 10, 200, 20.0, 99, "9")

@@ -503,3 +503,36 @@ def app_summary(events: DataFrame, jobs: DataFrame, stages: DataFrame) -> DataFr
         F.coalesce("complete", F.lit(False)).alias("complete"),
         *[F.coalesce(c, zero).cast("long").alias(c) for c in ["jobs", "failed_jobs", "stages", "tasks"]],
     )
+
+
+def stage_skew(events: DataFrame) -> DataFrame:
+    """Per stage attempt with tasks: how far its slowest task ran past the typical one.
+
+    ``median_run_ms`` is the lower median of task run times, ``max_run_ms``
+    the longest, ``skew`` their ratio (null when the median is 0), and
+    ``slowest_task`` / ``slowest_executor`` name the longest task (ties to
+    the larger task id).  Stages whose few tasks do most of the work show a
+    high ``skew``.
+    """
+    keys = ["app_dir", "stage_id", "attempt_id"]
+    run = F.coalesce("run_time", F.lit(0))
+    per_stage = (
+        _task_ends(events)
+        .withColumn("run0", run)
+        .groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("tasks"),
+            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY run0)").cast("long").alias("median_run_ms"),
+            F.max("run0").cast("long").alias("max_run_ms"),
+            F.max_by(F.struct("task_id", "executor_id"), F.struct("run0", "task_id")).alias("_slow"),
+        )
+    )
+    return per_stage.select(
+        *keys,
+        "tasks",
+        "median_run_ms",
+        "max_run_ms",
+        F.when(F.col("median_run_ms") > 0, F.col("max_run_ms") / F.col("median_run_ms")).alias("skew"),
+        F.col("_slow.task_id").alias("slowest_task"),
+        F.col("_slow.executor_id").alias("slowest_executor"),
+    )

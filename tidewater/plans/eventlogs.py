@@ -87,3 +87,8 @@ WITH f AS (
 SELECT app_dir, file, CAST(row_number() OVER (PARTITION BY app_dir ORDER BY file = 'eventlog', file) AS INTEGER) AS position, lines
 FROM f WHERE file LIKE 'eventlog%'
 """
+
+
+def stage_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stage attempt: median and longest task run time, their ratio and the slowest task."""
+    return el.stage_skew(_events(spark, data_dir))
