@@ -35,6 +35,9 @@ CASES = [
     (parcels.distinct_statuses_by_parcel, parcels.DISTINCT_STATUSES_BY_PARCEL_SQL),
     (parcels.status_batch_validation, parcels.STATUS_BATCH_VALIDATION_SQL),
     (eventlogs.event_log_file_order, eventlogs.EVENT_LOG_FILE_ORDER_SQL),
+    (eventlogs.executor_summary, eventlogs.EXECUTOR_SUMMARY_SQL),
+    (eventlogs.job_summary, eventlogs.JOB_SUMMARY_SQL),
+    (eventlogs.stage_summary, eventlogs.STAGE_SUMMARY_SQL),
 ]
 
 

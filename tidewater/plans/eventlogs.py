@@ -92,3 +92,49 @@ FROM f WHERE file LIKE 'eventlog%'
 def stage_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stage attempt: median and longest task run time, their ratio and the slowest task."""
     return el.stage_skew(_events(spark, data_dir))
+
+
+#: Event lines a load keeps, for the statements below: ``eventlog*`` files, valid JSON, known
+#: event types.  (Task, stage and job events carry no member restrictions.)
+_KEPT_LINES_SQL = """(
+  SELECT regexp_extract(path, '^(.*)/[^/]*$', 1) AS app_dir, regexp_extract(path, '[^/]*$', 0) AS file, line_no, line AS j
+  FROM log_lines WHERE regexp_extract(path, '[^/]*$', 0) LIKE 'eventlog%' AND json_valid(line)
+  AND (json_extract_string(line, '$.Event') LIKE 'SparkListener%' OR json_extract_string(line, '$.Event') LIKE 'org.apache.spark.%'))"""
+
+EXECUTOR_SUMMARY_SQL = """SELECT app_dir, json_extract_string(j, '$."Task Info"."Executor ID"') AS e, count(*),
+  count(*) FILTER (WHERE json_extract(j, '$."Task Info".Failed')::BOOLEAN),
+  sum(coalesce(json_extract(j, '$."Task Metrics"."Executor Run Time"')::BIGINT, 0))::BIGINT,
+  sum(coalesce(json_extract(j, '$."Task Metrics"."JVM GC Time"')::BIGINT, 0))::BIGINT,
+  to_timestamp(min(json_extract(j, '$."Task Info"."Launch Time"')::BIGINT) / 1000.0),
+  to_timestamp(max(json_extract(j, '$."Task Info"."Finish Time"')::BIGINT) / 1000.0)
+  FROM {kept} WHERE json_extract_string(j, '$.Event') = 'SparkListenerTaskEnd' GROUP BY 1, 2""".format(kept=_KEPT_LINES_SQL)
+
+JOB_SUMMARY_SQL = """WITH s AS (SELECT app_dir, json_extract(j, '$."Job ID"')::BIGINT AS job_id,
+   arg_min(j, (file = 'eventlog', file, line_no)) AS j FROM {kept} WHERE json_extract_string(j, '$.Event') = 'SparkListenerJobStart' GROUP BY 1, 2),
+ e AS (SELECT app_dir, json_extract(j, '$."Job ID"')::BIGINT AS job_id,
+   arg_min(j, (file = 'eventlog', file, line_no)) AS j FROM {kept} WHERE json_extract_string(j, '$.Event') = 'SparkListenerJobEnd' GROUP BY 1, 2)
+SELECT s.app_dir, s.job_id, to_timestamp(json_extract(s.j, '$."Submission Time"')::BIGINT / 1000.0),
+  to_timestamp(json_extract(e.j, '$."Completion Time"')::BIGINT / 1000.0),
+  json_extract(e.j, '$."Completion Time"')::BIGINT - json_extract(s.j, '$."Submission Time"')::BIGINT,
+  json_extract_string(e.j, '$."Job Result".Result'), json_extract_string(s.j, '$.Properties."spark.job.description"'),
+  json_extract_string(s.j, '$.Properties."spark.sql.execution.id"')::BIGINT, json_array_length(s.j, '$."Stage IDs"')::INTEGER
+FROM s LEFT JOIN e ON s.app_dir = e.app_dir AND s.job_id = e.job_id""".format(kept=_KEPT_LINES_SQL)
+
+STAGE_SUMMARY_SQL = """WITH t AS (SELECT app_dir, json_extract(j, '$."Stage ID"')::BIGINT AS sid, json_extract(j, '$."Stage Attempt ID"')::INTEGER AS aid,
+   coalesce(json_extract(j, '$."Task Info".Failed')::BOOLEAN, false) AS failed,
+   coalesce(json_extract(j, '$."Task Metrics"."Executor Run Time"')::BIGINT, 0) AS run,
+   coalesce(json_extract(j, '$."Task Metrics"."Peak Execution Memory"')::BIGINT, 0) AS peak,
+   coalesce(json_extract(j, '$."Task Metrics"."Shuffle Read Metrics"."Remote Bytes Read"')::BIGINT, 0) + coalesce(json_extract(j, '$."Task Metrics"."Shuffle Read Metrics"."Local Bytes Read"')::BIGINT, 0) AS rd,
+   coalesce(json_extract(j, '$."Task Metrics"."Shuffle Write Metrics"."Shuffle Bytes Written"')::BIGINT, 0) AS wr,
+   coalesce(json_extract(j, '$."Task Metrics"."Memory Bytes Spilled"')::BIGINT, 0) AS ms,
+   coalesce(json_extract(j, '$."Task Metrics"."Disk Bytes Spilled"')::BIGINT, 0) AS ds
+  FROM {kept} WHERE json_extract_string(j, '$.Event') = 'SparkListenerTaskEnd'),
+ a AS (SELECT app_dir, sid, aid, count(*) AS tasks, count(*) FILTER (WHERE failed) AS failed_tasks, sum(run)::BIGINT AS run, sum(peak)::BIGINT AS pt,
+   min(peak) AS pmin, quantile_disc(peak, 0.5) AS pmed, max(peak) AS pmax, sum(rd)::BIGINT AS rd, sum(wr)::BIGINT AS wr, sum(ms)::BIGINT AS ms, sum(ds)::BIGINT AS ds FROM t GROUP BY 1, 2, 3),
+ c AS (SELECT app_dir, json_extract(j, '$."Stage Info"."Stage ID"')::BIGINT AS sid, json_extract(j, '$."Stage Info"."Stage Attempt ID"')::INTEGER AS aid,
+   arg_min(j, (file = 'eventlog', file, line_no)) AS j FROM {kept} WHERE json_extract_string(j, '$.Event') = 'SparkListenerStageCompleted' GROUP BY 1, 2, 3)
+SELECT coalesce(c.app_dir, a.app_dir), coalesce(c.sid, a.sid), coalesce(c.aid, a.aid), json_extract_string(c.j, '$."Stage Info"."Stage Name"'),
+  json_extract(c.j, '$."Stage Info"."Number of Tasks"')::INTEGER, to_timestamp(json_extract(c.j, '$."Stage Info"."Submission Time"')::BIGINT / 1000.0),
+  to_timestamp(json_extract(c.j, '$."Stage Info"."Completion Time"')::BIGINT / 1000.0),
+  coalesce(a.tasks, 0), coalesce(a.failed_tasks, 0), coalesce(a.run, 0), coalesce(a.pt, 0), a.pmin, a.pmed, a.pmax, coalesce(a.rd, 0), coalesce(a.wr, 0), coalesce(a.ms, 0), coalesce(a.ds, 0)
+FROM c FULL JOIN a ON c.app_dir = a.app_dir AND c.sid = a.sid AND c.aid = a.aid""".format(kept=_KEPT_LINES_SQL)
