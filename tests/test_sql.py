@@ -38,6 +38,9 @@ CASES = [
     (eventlogs.executor_summary, eventlogs.EXECUTOR_SUMMARY_SQL),
     (eventlogs.job_summary, eventlogs.JOB_SUMMARY_SQL),
     (eventlogs.stage_summary, eventlogs.STAGE_SUMMARY_SQL),
+    (eventlogs.failed_task_list, eventlogs.FAILED_TASK_LIST_SQL),
+    (eventlogs.executor_registry, eventlogs.EXECUTOR_REGISTRY_SQL),
+    (eventlogs.event_type_counts, eventlogs.EVENT_TYPE_COUNTS_SQL),
 ]
 
 

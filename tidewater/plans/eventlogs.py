@@ -138,3 +138,42 @@ SELECT coalesce(c.app_dir, a.app_dir), coalesce(c.sid, a.sid), coalesce(c.aid, a
   to_timestamp(json_extract(c.j, '$."Stage Info"."Completion Time"')::BIGINT / 1000.0),
   coalesce(a.tasks, 0), coalesce(a.failed_tasks, 0), coalesce(a.run, 0), coalesce(a.pt, 0), a.pmin, a.pmed, a.pmax, coalesce(a.rd, 0), coalesce(a.wr, 0), coalesce(a.ms, 0), coalesce(a.ds, 0)
 FROM c FULL JOIN a ON c.app_dir = a.app_dir AND c.sid = a.sid AND c.aid = a.aid""".format(kept=_KEPT_LINES_SQL)
+
+FAILED_TASK_LIST_SQL = """
+SELECT app_dir, json_extract(j, '$."Stage ID"')::BIGINT AS stage_id, json_extract(j, '$."Stage Attempt ID"')::INTEGER AS attempt_id,
+  json_extract(j, '$."Task Info"."Task ID"')::BIGINT AS task_id, json_extract(j, '$."Task Info".Attempt')::INTEGER AS task_attempt,
+  json_extract_string(j, '$."Task Info"."Executor ID"') AS executor_id, json_extract_string(j, '$."Task End Reason".Reason') AS reason,
+  json_extract_string(j, '$."Task End Reason"."Class Name"') AS error_class,
+  to_timestamp(json_extract(j, '$."Task Info"."Finish Time"')::BIGINT / 1000.0) AS finish_time
+FROM {kept}
+WHERE json_extract_string(j, '$.Event') = 'SparkListenerTaskEnd' AND json_extract(j, '$."Task Info".Failed')::BOOLEAN
+""".format(kept=_KEPT_LINES_SQL)
+
+EXECUTOR_REGISTRY_SQL = """
+WITH a AS (
+  SELECT app_dir, json_extract_string(j, '$."Executor ID"') AS executor_id, arg_min(j, (file = 'eventlog', file, line_no)) AS j
+  FROM {kept} WHERE json_extract_string(j, '$.Event') = 'SparkListenerExecutorAdded' GROUP BY 1, 2
+), t AS (
+  SELECT app_dir, json_extract_string(j, '$."Task Info"."Executor ID"') AS executor_id, count(*) AS tasks
+  FROM {kept} WHERE json_extract_string(j, '$.Event') = 'SparkListenerTaskEnd' GROUP BY 1, 2
+)
+SELECT a.app_dir, a.executor_id, json_extract_string(a.j, '$."Executor Info".Host') AS host,
+  json_extract(a.j, '$."Executor Info"."Total Cores"')::INTEGER AS cores,
+  to_timestamp(json_extract(a.j, '$.Timestamp')::BIGINT / 1000.0) AS added_time, coalesce(t.tasks, 0) AS tasks
+FROM a LEFT JOIN t ON a.app_dir = t.app_dir AND a.executor_id = t.executor_id
+""".format(kept=_KEPT_LINES_SQL)
+
+EVENT_TYPE_COUNTS_SQL = """
+WITH k AS (
+  SELECT app_dir, file, line_no, json_extract_string(j, '$.Event') AS event FROM {kept}
+  WHERE NOT (json_extract_string(j, '$.Event') = 'org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart'
+             AND NOT list_has_all(['Event', 'executionId', 'rootExecutionId', 'description', 'details',
+                                   'physicalPlanDescription', 'sparkPlanInfo', 'time', 'modifiedConfigs', 'jobTags',
+                                   'jobGroupId'], json_keys(j)))
+    AND NOT (json_extract_string(j, '$.Event') = 'org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionEnd'
+             AND NOT list_has_all(['Event', 'executionId', 'time', 'errorMessage'], json_keys(j)))
+), n AS (
+  SELECT app_dir, event, row_number() OVER (PARTITION BY app_dir ORDER BY file = 'eventlog', file, line_no) AS seq FROM k
+)
+SELECT app_dir, event, count(*) AS events, min(seq) AS first_seq, max(seq) AS last_seq FROM n GROUP BY 1, 2
+""".format(kept=_KEPT_LINES_SQL)
