@@ -41,6 +41,8 @@ CASES = [
     (eventlogs.failed_task_list, eventlogs.FAILED_TASK_LIST_SQL),
     (eventlogs.executor_registry, eventlogs.EXECUTOR_REGISTRY_SQL),
     (eventlogs.event_type_counts, eventlogs.EVENT_TYPE_COUNTS_SQL),
+    (eventlogs.job_stage_map, eventlogs.JOB_STAGE_MAP_SQL),
+    (eventlogs.sql_execution_summary, eventlogs.SQL_EXECUTION_SUMMARY_SQL),
 ]
 
 

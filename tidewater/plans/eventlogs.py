@@ -177,3 +177,48 @@ WITH k AS (
 )
 SELECT app_dir, event, count(*) AS events, min(seq) AS first_seq, max(seq) AS last_seq FROM n GROUP BY 1, 2
 """.format(kept=_KEPT_LINES_SQL)
+
+JOB_STAGE_MAP_SQL = """
+WITH s AS (
+  SELECT app_dir, json_extract(j, '$."Job ID"')::BIGINT AS job_id, arg_min(j, (file = 'eventlog', file, line_no)) AS j
+  FROM {kept} WHERE json_extract_string(j, '$.Event') = 'SparkListenerJobStart' GROUP BY 1, 2
+), planned AS (
+  SELECT app_dir, job_id, unnest(json_extract(j, '$."Stage IDs"')::BIGINT[]) AS stage_id FROM s
+), ran AS (
+  SELECT DISTINCT app_dir, json_extract(j, '$."Stage ID"')::BIGINT AS stage_id FROM {kept}
+  WHERE json_extract_string(j, '$.Event') = 'SparkListenerTaskEnd'
+  UNION
+  SELECT DISTINCT app_dir, json_extract(j, '$."Stage Info"."Stage ID"')::BIGINT FROM {kept}
+  WHERE json_extract_string(j, '$.Event') = 'SparkListenerStageCompleted'
+)
+SELECT p.app_dir, p.job_id, p.stage_id, r.stage_id IS NOT NULL AS ran
+FROM planned p LEFT JOIN ran r ON p.app_dir = r.app_dir AND p.stage_id = r.stage_id
+""".format(kept=_KEPT_LINES_SQL)
+
+SQL_EXECUTION_SUMMARY_SQL = """
+WITH st AS (
+  SELECT app_dir, json_extract(j, '$.executionId')::BIGINT AS execution_id, arg_min(j, (file = 'eventlog', file, line_no)) AS j
+  FROM {kept} WHERE json_extract_string(j, '$.Event') = 'org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart'
+    AND list_has_all(['Event', 'executionId', 'rootExecutionId', 'description', 'details', 'physicalPlanDescription',
+                      'sparkPlanInfo', 'time', 'modifiedConfigs', 'jobTags', 'jobGroupId'], json_keys(j))
+  GROUP BY 1, 2
+), en AS (
+  SELECT app_dir, json_extract(j, '$.executionId')::BIGINT AS execution_id, arg_min(j, (file = 'eventlog', file, line_no)) AS j
+  FROM {kept} WHERE json_extract_string(j, '$.Event') = 'org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionEnd'
+    AND list_has_all(['Event', 'executionId', 'time', 'errorMessage'], json_keys(j))
+  GROUP BY 1, 2
+), jobs AS (
+  SELECT app_dir, sql_id, count(*) AS jobs FROM (
+    SELECT app_dir, json_extract(j, '$."Job ID"')::BIGINT AS job_id,
+           json_extract_string(arg_min(j, (file = 'eventlog', file, line_no)), '$.Properties."spark.sql.execution.id"')::BIGINT AS sql_id
+    FROM {kept} WHERE json_extract_string(j, '$.Event') = 'SparkListenerJobStart' GROUP BY 1, 2
+  ) WHERE sql_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT st.app_dir, st.execution_id, json_extract_string(st.j, '$.description') AS description,
+  to_timestamp(json_extract(st.j, '$.time')::BIGINT / 1000.0) AS start_time,
+  to_timestamp(json_extract(en.j, '$.time')::BIGINT / 1000.0) AS end_time,
+  json_extract(en.j, '$.time')::BIGINT - json_extract(st.j, '$.time')::BIGINT AS duration_ms,
+  nullif(json_extract_string(en.j, '$.errorMessage'), '') AS error, coalesce(jobs.jobs, 0) AS jobs
+FROM st LEFT JOIN en ON st.app_dir = en.app_dir AND st.execution_id = en.execution_id
+LEFT JOIN jobs ON st.app_dir = jobs.app_dir AND st.execution_id = jobs.sql_id
+""".format(kept=_KEPT_LINES_SQL)
