@@ -43,6 +43,7 @@ CASES = [
     (eventlogs.event_type_counts, eventlogs.EVENT_TYPE_COUNTS_SQL),
     (eventlogs.job_stage_map, eventlogs.JOB_STAGE_MAP_SQL),
     (eventlogs.sql_execution_summary, eventlogs.SQL_EXECUTION_SUMMARY_SQL),
+    (eventlogs.app_summary, eventlogs.APP_SUMMARY_SQL),
 ]
 
 

@@ -222,3 +222,32 @@ SELECT st.app_dir, st.execution_id, json_extract_string(st.j, '$.description') A
 FROM st LEFT JOIN en ON st.app_dir = en.app_dir AND st.execution_id = en.execution_id
 LEFT JOIN jobs ON st.app_dir = jobs.app_dir AND st.execution_id = jobs.sql_id
 """.format(kept=_KEPT_LINES_SQL)
+
+APP_SUMMARY_SQL = """
+WITH k AS (SELECT *, json_extract_string(j, '$.Event') AS event FROM {kept}),
+folders AS (SELECT DISTINCT app_dir FROM k),
+st AS (SELECT app_dir, arg_min(j, (file = 'eventlog', file, line_no)) AS j FROM k
+       WHERE event = 'SparkListenerApplicationStart' GROUP BY 1),
+en AS (SELECT app_dir, arg_min(j, (file = 'eventlog', file, line_no)) AS j FROM k
+       WHERE event = 'SparkListenerApplicationEnd' GROUP BY 1),
+js AS (SELECT DISTINCT app_dir, json_extract(j, '$."Job ID"')::BIGINT AS job_id FROM k WHERE event = 'SparkListenerJobStart'),
+je AS (SELECT app_dir, json_extract(j, '$."Job ID"')::BIGINT AS job_id,
+              json_extract_string(arg_min(j, (file = 'eventlog', file, line_no)), '$."Job Result".Result') AS result
+       FROM k WHERE event = 'SparkListenerJobEnd' GROUP BY 1, 2),
+jobs AS (SELECT js.app_dir, count(*) AS jobs, count(*) FILTER (WHERE je.result = 'JobFailed') AS failed_jobs
+         FROM js LEFT JOIN je ON js.app_dir = je.app_dir AND js.job_id = je.job_id GROUP BY 1),
+stages AS (SELECT app_dir, count(DISTINCT stage_id) AS stages FROM (
+             SELECT app_dir, json_extract(j, '$."Stage ID"')::BIGINT AS stage_id FROM k WHERE event = 'SparkListenerTaskEnd'
+             UNION ALL
+             SELECT app_dir, json_extract(j, '$."Stage Info"."Stage ID"')::BIGINT FROM k WHERE event = 'SparkListenerStageCompleted')
+           GROUP BY 1),
+tasks AS (SELECT app_dir, count(*) AS tasks FROM k WHERE event = 'SparkListenerTaskEnd' GROUP BY 1)
+SELECT f.app_dir, json_extract_string(st.j, '$."App ID"') AS app_id, json_extract_string(st.j, '$."App Name"') AS app_name,
+  json_extract_string(st.j, '$.User') AS "user", to_timestamp(json_extract(st.j, '$.Timestamp')::BIGINT / 1000.0) AS start_time,
+  to_timestamp(json_extract(en.j, '$.Timestamp')::BIGINT / 1000.0) AS end_time, en.j IS NOT NULL AS complete,
+  coalesce(jobs.jobs, 0) AS jobs, coalesce(jobs.failed_jobs, 0) AS failed_jobs, coalesce(stages.stages, 0) AS stages,
+  coalesce(tasks.tasks, 0) AS tasks
+FROM folders f LEFT JOIN st ON f.app_dir = st.app_dir LEFT JOIN en ON f.app_dir = en.app_dir
+LEFT JOIN jobs ON f.app_dir = jobs.app_dir LEFT JOIN stages ON f.app_dir = stages.app_dir
+LEFT JOIN tasks ON f.app_dir = tasks.app_dir
+""".format(kept=_KEPT_LINES_SQL)
