@@ -44,6 +44,9 @@ CASES = [
     (eventlogs.job_stage_map, eventlogs.JOB_STAGE_MAP_SQL),
     (eventlogs.sql_execution_summary, eventlogs.SQL_EXECUTION_SUMMARY_SQL),
     (eventlogs.app_summary, eventlogs.APP_SUMMARY_SQL),
+    (eventlogs.event_log_load, eventlogs.EVENT_LOG_LOAD_SQL),
+    (eventlogs.dropped_event_report, eventlogs.DROPPED_EVENT_REPORT_SQL),
+    (eventlogs.event_log_validation, eventlogs.EVENT_LOG_VALIDATION_SQL),
 ]
 
 

@@ -251,3 +251,61 @@ FROM folders f LEFT JOIN st ON f.app_dir = st.app_dir LEFT JOIN en ON f.app_dir
 LEFT JOIN jobs ON f.app_dir = jobs.app_dir LEFT JOIN stages ON f.app_dir = stages.app_dir
 LEFT JOIN tasks ON f.app_dir = tasks.app_dir
 """.format(kept=_KEPT_LINES_SQL)
+
+#: Every line of the ``eventlog*`` files with its folder, reading rank and verdicts.
+_CLASSIFIED_LINES_SQL = """(
+  WITH l AS (
+    SELECT regexp_extract(path, '^(.*)/[^/]*$', 1) AS app_dir, regexp_extract(path, '[^/]*$', 0) AS file, line_no, line,
+           CASE WHEN json_valid(line) THEN line ELSE '{}' END AS j, json_valid(line) AS valid
+    FROM log_lines WHERE regexp_extract(path, '[^/]*$', 0) LIKE 'eventlog%'
+  ), t AS (
+    SELECT *, valid AND json_type(j) = 'OBJECT' AS ok FROM l
+  )
+  SELECT *,
+    CASE WHEN ok THEN json_extract_string(j, '$.Event') END AS event,
+    row_number() OVER (PARTITION BY app_dir ORDER BY file = 'eventlog' DESC, file DESC, line_no DESC) = 1 AS is_last,
+    CASE WHEN ok AND json_extract_string(j, '$.Event') = 'org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart'
+         THEN list_filter(json_keys(j), lambda x: NOT list_contains(['Event', 'executionId', 'rootExecutionId', 'description',
+              'details', 'physicalPlanDescription', 'sparkPlanInfo', 'time', 'modifiedConfigs', 'jobTags', 'jobGroupId'], x))
+         WHEN ok AND json_extract_string(j, '$.Event') = 'org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionEnd'
+         THEN list_filter(json_keys(j), lambda x: NOT list_contains(['Event', 'executionId', 'time', 'errorMessage'], x))
+         ELSE [] END AS bad_members
+  FROM t
+)"""
+
+EVENT_LOG_LOAD_SQL = """
+WITH c AS (SELECT * FROM {classified}),
+k AS (SELECT * FROM c WHERE ok AND (event LIKE 'SparkListener%' OR event LIKE 'org.apache.spark.%') AND len(bad_members) = 0)
+SELECT app_dir, file, line_no, row_number() OVER (PARTITION BY app_dir ORDER BY file = 'eventlog', file, line_no) AS seq,
+       event, line AS json
+FROM k
+""".format(classified=_CLASSIFIED_LINES_SQL)
+
+DROPPED_EVENT_REPORT_SQL = """
+WITH c AS (SELECT * FROM {classified}),
+r AS (
+  SELECT app_dir, 'unknown_event' AS reason, event AS name FROM c
+  WHERE ok AND NOT coalesce(event LIKE 'SparkListener%' OR event LIKE 'org.apache.spark.%', false)
+  UNION ALL
+  SELECT app_dir, 'unknown_property', event || '.' || unnest(list_distinct(bad_members)) FROM c
+  WHERE ok AND (event LIKE 'SparkListener%' OR event LIKE 'org.apache.spark.%') AND len(bad_members) > 0
+  UNION ALL
+  SELECT app_dir, 'truncated_last_line', file FROM c WHERE NOT ok AND is_last
+)
+SELECT app_dir, reason, name, count(*) AS lines FROM r GROUP BY 1, 2, 3
+""".format(classified=_CLASSIFIED_LINES_SQL)
+
+EVENT_LOG_VALIDATION_SQL = """
+WITH c AS (SELECT * FROM {classified}),
+folders AS (SELECT DISTINCT regexp_extract(path, '^(.*)/[^/]*$', 1) AS app_dir FROM log_lines),
+v AS (
+  SELECT app_dir, count(DISTINCT file) AS log_files, bool_or(file = 'eventlog') AS has_live,
+         count(*) FILTER (WHERE NOT ok) AS malformed_lines, bool_or(NOT ok AND is_last) AS last_line_forgiven,
+         count(*) FILTER (WHERE NOT ok AND NOT is_last) AS fatal
+  FROM c GROUP BY 1
+)
+SELECT f.app_dir, coalesce(v.log_files, 0) AS log_files, coalesce(v.has_live, false) AS has_live,
+       coalesce(v.malformed_lines, 0) AS malformed_lines, coalesce(v.last_line_forgiven, false) AS last_line_forgiven,
+       coalesce(v.log_files, 0) = 0 OR coalesce(v.fatal, 0) > 0 AS load_fails
+FROM folders f LEFT JOIN v ON f.app_dir = v.app_dir
+""".format(classified=_CLASSIFIED_LINES_SQL)
