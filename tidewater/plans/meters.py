@@ -226,3 +226,14 @@ SELECT id, count(*) AS late_records,
 FROM {_DECODED_WITH_TIME_SQL}
 WHERE second IS NOT NULL AND epoch_us(ts) - second * 1000000 > 10000000 GROUP BY id
 """
+
+METER_HISTORY_BY_HOUR_SQL = f"""
+WITH d AS (
+  SELECT *, time_bucket(INTERVAL 1 HOUR, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS trigger_hour FROM {_DECODED_WITH_TIME_SQL}
+), touched AS (SELECT DISTINCT trigger_hour, id FROM d)
+SELECT t.trigger_hour, t.id,
+       coalesce(list(d.v) FILTER (WHERE d.v IS NOT NULL), []) AS vs,
+       coalesce(list(d.second) FILTER (WHERE d.second IS NOT NULL), []) AS seconds
+FROM touched t JOIN d ON d.id IS NOT DISTINCT FROM t.id AND d.trigger_hour <= t.trigger_hour
+GROUP BY t.trigger_hour, t.id
+"""
