@@ -34,6 +34,10 @@ CASES = [
     (parcels.latest_status_by_parcel, parcels.LATEST_STATUS_BY_PARCEL_SQL),
     (parcels.distinct_statuses_by_parcel, parcels.DISTINCT_STATUSES_BY_PARCEL_SQL),
     (parcels.status_batch_validation, parcels.STATUS_BATCH_VALIDATION_SQL),
+    (parcels.parcel_status_as_of_batch, parcels.PARCEL_STATUS_AS_OF_AUDIT_BATCH_SQL),
+    (parcels.parcel_status_apply_batch, parcels.PARCEL_STATUS_AS_OF_AUDIT_BATCH_SQL),
+    (parcels.parcel_status_summary, parcels.PARCEL_STATUS_SUMMARY_SQL),
+    (parcels.parcel_ever_delivered, parcels.PARCEL_EVER_DELIVERED_SQL),
     (eventlogs.event_log_file_order, eventlogs.EVENT_LOG_FILE_ORDER_SQL),
     (eventlogs.executor_summary, eventlogs.EXECUTOR_SUMMARY_SQL),
     (eventlogs.job_summary, eventlogs.JOB_SUMMARY_SQL),
@@ -65,3 +69,14 @@ def test_job_matches_sql(spark, data_root, folder, job, sql):
     path = os.path.join(data_root, folder)
     want = tuples(_duck(path).execute(sql).fetchall())
     assert rows(job(spark, path)) == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_one_pass_fold_matches_sql(spark, data_root, folder):
+    from tidewater.operators.status import status_as_of, status_history
+
+    path = os.path.join(data_root, folder)
+    con = _duck(path)
+    msgs = spark.read.parquet(f"{path}/status_batches.parquet")
+    assert rows(status_as_of(msgs)) == tuples(con.execute(parcels.PARCEL_STATUS_STATE_SQL).fetchall())
+    assert rows(status_history(msgs)) == tuples(con.execute(parcels.PARCEL_STATUS_HISTORY_SQL).fetchall())

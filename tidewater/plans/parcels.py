@@ -142,3 +142,71 @@ SELECT * FROM (
   FROM status_batches
 ) WHERE null_code OR no_statuses OR null_status OR null_date OR bad_date
 """
+
+
+def status_history_sql(through: int | None = None) -> str:
+    """DuckDB statement of every state row the fold creates, per batch (batches up to ``through``)."""
+    upto = "" if through is None else f"WHERE batch_id <= {int(through)}"
+    return f"""
+WITH m AS (SELECT * FROM status_batches {upto}),
+e AS (SELECT msg_id, batch_id, code, pos, s.status AS status, s.date AS date
+      FROM (SELECT msg_id, batch_id, code, unnest(statuses) AS s, generate_subscripts(statuses, 1) AS pos FROM m)),
+dec AS (SELECT batch_id, code,
+          arg_max_null(status, (date IS NOT NULL, coalesce(date, ''), msg_id, pos)) AS status,
+          arg_max_null(date, (date IS NOT NULL, coalesce(date, ''), msg_id, pos)) AS date
+        FROM e GROUP BY batch_id, code),
+present AS (SELECT DISTINCT batch_id, code FROM m WHERE code IS NOT NULL),
+ev AS (SELECT p.batch_id, p.code, d.status, d.date, d.batch_id IS NOT NULL AS touched
+       FROM present p LEFT JOIN dec d ON d.batch_id = p.batch_id AND d.code = p.code),
+seg AS (SELECT *, sum(CASE WHEN touched THEN 0 ELSE 1 END)
+                    OVER (PARTITION BY code ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sg FROM ev),
+keyed AS (
+  SELECT batch_id, code, date, touched,
+    coalesce(bool_or(status = 'PDD') OVER w, false) AS pdd,
+    coalesce(last_value(CASE WHEN status = 'PDD' THEN true WHEN status = 'DOR' THEN false END IGNORE NULLS) OVER w, false)
+      AS currently_pdd,
+    status = 'DOR' AS dor
+  FROM seg
+  WINDOW w AS (PARTITION BY code, sg ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT batch_id, code, date, pdd, currently_pdd, dor, touched FROM keyed
+UNION ALL
+SELECT batch_id, code, date, coalesce(status = 'PDD', false), coalesce(status = 'PDD', false), status = 'DOR', true
+FROM dec WHERE code IS NULL
+"""
+
+
+def status_state_sql(through: int | None = None) -> str:
+    """DuckDB statement of the fold's state after the batches up to ``through``."""
+    return f"""
+WITH h AS ({status_history_sql(through)})
+SELECT code, arg_max(date, batch_id) AS date, arg_max(pdd, batch_id) AS pdd,
+       arg_max(currently_pdd, batch_id) AS currently_pdd, arg_max(dor, batch_id) AS dor
+FROM (SELECT *, max(batch_id) OVER (PARTITION BY code) AS last_batch FROM h WHERE code IS NOT NULL)
+WHERE batch_id = last_batch AND touched GROUP BY code
+UNION ALL
+SELECT code, date, pdd, currently_pdd, dor FROM h WHERE code IS NULL
+"""
+
+
+PARCEL_STATUS_HISTORY_SQL = f"""
+SELECT CAST(batch_id AS INTEGER) AS batch_id, code, date, pdd, currently_pdd, dor
+FROM ({status_history_sql()}) WHERE touched
+"""
+
+PARCEL_STATUS_STATE_SQL = status_state_sql()
+
+PARCEL_STATUS_AS_OF_AUDIT_BATCH_SQL = status_state_sql(AUDIT_BATCH)
+
+PARCEL_STATUS_SUMMARY_SQL = f"""
+SELECT code, arg_max_null(pdd, (date IS NOT NULL, coalesce(date, ''))) AS pdd,
+       arg_max_null(currently_pdd, (date IS NOT NULL, coalesce(date, ''))) AS currently_pdd,
+       coalesce(bool_or(dor), false) AS dor
+FROM ({PARCEL_STATUS_STATE_SQL}) GROUP BY code
+"""
+
+PARCEL_EVER_DELIVERED_SQL = f"""
+SELECT code, coalesce(bool_or(dor), false) AS ever_dor, arg_max_null(date, batch_id) AS last_date,
+       count(DISTINCT batch_id) AS batches
+FROM ({PARCEL_STATUS_HISTORY_SQL}) WHERE code IS NOT NULL GROUP BY code
+"""
