@@ -13,6 +13,7 @@ CASES = [
     (meters.decode_meter_records, meters.DECODE_METER_RECORDS_SQL),
     (meters.meter_record_quarantine, meters.METER_RECORD_QUARANTINE_SQL),
     (meters.custom_aggregate_long_buffer, meters.CUSTOM_AGGREGATE_LONG_BUFFER_SQL),
+    (meters.custom_aggregate_struct_buffer, meters.CUSTOM_AGGREGATE_STRUCT_BUFFER_SQL),
     (meters.user_fold_sum_count_by_meter, meters.USER_FOLD_SUM_COUNT_BY_METER_SQL),
     (meters.meter_value_lists, meters.METER_VALUE_LISTS_SQL),
     (meters.meter_distinct_values, meters.METER_DISTINCT_VALUES_SQL),
@@ -51,6 +52,7 @@ CASES = [
     (eventlogs.event_log_load, eventlogs.EVENT_LOG_LOAD_SQL),
     (eventlogs.dropped_event_report, eventlogs.DROPPED_EVENT_REPORT_SQL),
     (eventlogs.event_log_validation, eventlogs.EVENT_LOG_VALIDATION_SQL),
+    (eventlogs.stage_skew_report, eventlogs.STAGE_SKEW_REPORT_SQL),
 ]
 
 

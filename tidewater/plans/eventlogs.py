@@ -309,3 +309,16 @@ SELECT f.app_dir, coalesce(v.log_files, 0) AS log_files, coalesce(v.has_live, fa
        coalesce(v.log_files, 0) = 0 OR coalesce(v.fatal, 0) > 0 AS load_fails
 FROM folders f LEFT JOIN v ON f.app_dir = v.app_dir
 """.format(classified=_CLASSIFIED_LINES_SQL)
+
+STAGE_SKEW_REPORT_SQL = """
+WITH t AS (
+  SELECT app_dir, json_extract(j, '$."Stage ID"')::BIGINT AS stage_id, json_extract(j, '$."Stage Attempt ID"')::INTEGER AS attempt_id,
+         json_extract(j, '$."Task Info"."Task ID"')::BIGINT AS task_id, json_extract_string(j, '$."Task Info"."Executor ID"') AS executor_id,
+         coalesce(json_extract(j, '$."Task Metrics"."Executor Run Time"')::BIGINT, 0) AS run
+  FROM {kept} WHERE json_extract_string(j, '$.Event') = 'SparkListenerTaskEnd'
+)
+SELECT app_dir, stage_id, attempt_id, count(*) AS tasks, quantile_disc(run, 0.5) AS median_run_ms, max(run) AS max_run_ms,
+       CASE WHEN quantile_disc(run, 0.5) > 0 THEN max(run) / quantile_disc(run, 0.5) END AS skew,
+       arg_max(task_id, (run, task_id)) AS slowest_task, arg_max(executor_id, (run, task_id)) AS slowest_executor
+FROM t GROUP BY 1, 2, 3
+""".format(kept=_KEPT_LINES_SQL)

@@ -237,3 +237,7 @@ SELECT t.trigger_hour, t.id,
 FROM touched t JOIN d ON d.id IS NOT DISTINCT FROM t.id AND d.trigger_hour <= t.trigger_hour
 GROUP BY t.trigger_hour, t.id
 """
+
+CUSTOM_AGGREGATE_STRUCT_BUFFER_SQL = """
+SELECT DISTINCT "offset" % 2 AS gid, {'id': CAST(3 AS BIGINT)} AS agg FROM meter_records
+"""
