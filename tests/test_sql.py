@@ -14,6 +14,7 @@ CASES = [
     (meters.meter_record_quarantine, meters.METER_RECORD_QUARANTINE_SQL),
     (meters.custom_aggregate_long_buffer, meters.CUSTOM_AGGREGATE_LONG_BUFFER_SQL),
     (meters.custom_aggregate_struct_buffer, meters.CUSTOM_AGGREGATE_STRUCT_BUFFER_SQL),
+    (meters.materialize_decoded_readings, meters.MATERIALIZE_DECODED_READINGS_SQL),
     (meters.user_fold_sum_count_by_meter, meters.USER_FOLD_SUM_COUNT_BY_METER_SQL),
     (meters.meter_value_lists, meters.METER_VALUE_LISTS_SQL),
     (meters.meter_distinct_values, meters.METER_DISTINCT_VALUES_SQL),
@@ -31,6 +32,7 @@ CASES = [
     (payments.customer_payment_history, payments.CUSTOMER_PAYMENT_HISTORY_SQL),
     (payments.unmatched_payments, payments.UNMATCHED_PAYMENTS_SQL),
     (payments.payment_join_latest_name, payments.PAYMENT_JOIN_LATEST_NAME_SQL),
+    (payments.payment_decode_quarantine, payments.PAYMENT_DECODE_QUARANTINE_SQL),
     (parcels.unnest_statuses, parcels.UNNEST_STATUSES_SQL),
     (parcels.latest_status_by_parcel, parcels.LATEST_STATUS_BY_PARCEL_SQL),
     (parcels.distinct_statuses_by_parcel, parcels.DISTINCT_STATUSES_BY_PARCEL_SQL),

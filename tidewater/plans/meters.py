@@ -241,3 +241,7 @@ GROUP BY t.trigger_hour, t.id
 CUSTOM_AGGREGATE_STRUCT_BUFFER_SQL = """
 SELECT DISTINCT "offset" % 2 AS gid, {'id': CAST(3 AS BIGINT)} AS agg FROM meter_records
 """
+
+MATERIALIZE_DECODED_READINGS_SQL = """
+SELECT count(*) AS records FROM meter_records
+"""

@@ -144,11 +144,14 @@ SELECT * FROM (
 """
 
 
-def status_history_sql(through: int | None = None) -> str:
-    """DuckDB statement of every state row the fold creates, per batch (batches up to ``through``)."""
+def status_history_sql(through: int | None = None, messages: str = "status_batches") -> str:
+    """DuckDB statement of every state row the fold creates, per batch (batches up to ``through``).
+
+    ``messages`` is the relation holding the status messages.
+    """
     upto = "" if through is None else f"WHERE batch_id <= {int(through)}"
     return f"""
-WITH m AS (SELECT * FROM status_batches {upto}),
+WITH m AS (SELECT * FROM {messages} {upto}),
 e AS (SELECT msg_id, batch_id, code, pos, s.status AS status, s.date AS date
       FROM (SELECT msg_id, batch_id, code, unnest(statuses) AS s, generate_subscripts(statuses, 1) AS pos FROM m)),
 dec AS (SELECT batch_id, code,
@@ -176,10 +179,10 @@ FROM dec WHERE code IS NULL
 """
 
 
-def status_state_sql(through: int | None = None) -> str:
+def status_state_sql(through: int | None = None, messages: str = "status_batches") -> str:
     """DuckDB statement of the fold's state after the batches up to ``through``."""
     return f"""
-WITH h AS ({status_history_sql(through)})
+WITH h AS ({status_history_sql(through, messages)})
 SELECT code, arg_max(date, batch_id) AS date, arg_max(pdd, batch_id) AS pdd,
        arg_max(currently_pdd, batch_id) AS currently_pdd, arg_max(dor, batch_id) AS dor
 FROM (SELECT *, max(batch_id) OVER (PARTITION BY code) AS last_batch FROM h WHERE code IS NOT NULL)

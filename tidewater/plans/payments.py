@@ -168,3 +168,21 @@ SELECT key, coalesce(list(total) FILTER (WHERE total IS NOT NULL), []) AS totals
        coalesce(list(DISTINCT name) FILTER (WHERE name IS NOT NULL), []) AS names, count(*) AS pairs
 FROM j GROUP BY key
 """
+
+PAYMENT_DECODE_QUARANTINE_SQL = r"""
+WITH t AS (SELECT "partition", "offset", decode(key) AS key, decode(value) AS v,
+                  CASE WHEN json_valid(decode(value)) THEN decode(value) ELSE '{}' END AS j
+           FROM transaction_messages),
+d AS (
+  SELECT "partition", "offset", key, v, json_valid(v) AND json_type(j) = 'OBJECT' AS is_object,
+    CASE WHEN json_type(j, '$.customer_id') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(j, '$.customer_id') AS BIGINT) END AS customer_id,
+    CASE WHEN json_type(j, '$.total') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST(json_extract(j, '$.total') AS DOUBLE) END AS total
+  FROM t
+)
+SELECT * FROM (
+  SELECT "partition", "offset", key, v AS value,
+    CASE WHEN v IS NULL THEN 'null_value' WHEN NOT is_object THEN 'bad_json' WHEN customer_id IS NULL THEN 'no_customer_id'
+         WHEN total IS NULL THEN 'no_total' WHEN key IS NULL OR key <> CAST(customer_id AS VARCHAR) THEN 'key_mismatch' END AS reason
+  FROM d
+) WHERE reason IS NOT NULL
+"""
