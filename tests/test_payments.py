@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from tests.helpers import rows, tuples
 from tidewater.operators.records import decode_payments, decode_registrations
 from tidewater.plans.payments import latest_names, payment_join

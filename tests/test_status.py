@@ -1,8 +1,6 @@
 import random
-from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.helpers import rows, tuples
 from tidewater.operators.status import (
