@@ -106,6 +106,17 @@ def _fit_linear(column, row, value, dense, target, size, steps=150, decay=1e-4):
     return words, weights[1], weights[2]
 
 
+def _counted(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, feature and number of occurrences, a few texts at a time to keep the driver's memory small."""
+    found = []
+    for at in range(0, len(texts), 100):
+        encoded = [np.frombuffer(t.encode(), np.uint8) for t in texts[at : at + 100]]
+        column, row = features(np.concatenate(encoded), np.cumsum([0, *map(len, encoded)]))
+        pairs, count = np.unique(row * FEATURES + column, return_counts=True)
+        found.append((pairs // FEATURES + at, pairs % FEATURES, count))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
 def fit(texts: Sequence[str], targets: Mapping[str, np.ndarray]) -> Chain:
     """Fit the chain to 0/1 ``targets`` per category, in the mapping's order.
 
@@ -115,10 +126,7 @@ def fit(texts: Sequence[str], targets: Mapping[str, np.ndarray]) -> Chain:
     chain = Chain(names, np.zeros((len(names), FEATURES), np.float32), np.zeros((len(names), len(names))), np.full(len(names), -10.0))
     if not len(texts):
         return chain
-    encoded = [np.frombuffer(t.encode(), np.uint8) for t in texts]
-    column, row = features(np.concatenate(encoded), np.cumsum([0, *map(len, encoded)]))
-    pairs, count = np.unique(row * FEATURES + column, return_counts=True)
-    row, column = pairs // FEATURES, pairs % FEATURES
+    row, column, count = _counted(texts)
     known, column = np.unique(column, return_inverse=True)
     value = np.log1p(count)
     fold = np.random.default_rng(3).permutation(len(texts)) % FOLDS
