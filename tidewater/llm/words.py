@@ -12,14 +12,11 @@ import regex
 import tiktoken
 from tokenizers import Tokenizer
 
-#: Words whose ids a Python worker remembers; then it starts anew.
-REMEMBERED = 1 << 20
+#: Words whose ids a task remembers; then it starts anew.
+REMEMBERED = 1 << 19
 #: Marks the end of a word while merging.
 END = "\0"
 
-_encoders: dict[str, Callable[[str], np.ndarray]] = {}
-
-
 def _alphabet() -> dict[str, int]:
     """The characters that byte-level vocabularies write bytes with: visible Latin-1 signs as they are, the rest from 256 on."""
     visible = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
@@ -68,19 +65,17 @@ class WordIds(dict):
 
 
 def word_encoder(path: str) -> Callable[[str], np.ndarray]:
-    """Token ids of whole texts by the tokenizer file at ``path``, without special tokens.
+    """A function that gives the token ids of whole texts by the tokenizer file at ``path``, without special tokens.
 
     Words never reach over white space, so each distinct word between blanks is encoded once
-    and remembered.
+    and remembered for as long as the function lives.
     """
-    if path not in _encoders:
-        known = WordIds(path)
+    known = WordIds(path)
 
-        def encode(text: str) -> np.ndarray:
-            if len(known) > REMEMBERED:
-                known.clear()
-            words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-            return np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")
+    def encode(text: str) -> np.ndarray:
+        if len(known) > REMEMBERED:
+            known.clear()
+        words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+        return np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")
 
-        _encoders[path] = encode
-    return _encoders[path]
+    return encode
