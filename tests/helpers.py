@@ -15,7 +15,7 @@ def _norm(v):
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return "NaN" if math.isnan(v) else round(v, 6)
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v

@@ -69,3 +69,20 @@ def test_decode_payments_keeps_untrimmed_keys(spark):
     ).withColumn("timestamp", F.current_timestamp())
     got = {r.offset: (r.key, r.customer_id, r.total) for r in decode_payments(df).collect()}
     assert got == {1: (" 1000001", 1000001, 1.0), 2: (None, None, None)}
+
+
+def test_json_object_takes_exactly_one_object(spark):
+    from tidewater.functions.json import with_json_object
+
+    # Made-up texts: one object, then trailing content, a second object, an extra brace, a cut-off line.
+    texts = ['{"a":1}', ' {"a":{"b":[2]}} ', '{"a":1} x', '{"a":1} {"b":2}', '{"a":1},{"b":2}', '{"a":1}}', '{"a":', "[1]", "7", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = {r.t: r.ok for r in with_json_object(df, df.t, "v").selectExpr("t", "v is not null ok").collect()}
+    assert [t for t in texts if got[t]] == texts[:2]
+
+
+def test_integers_are_trimmed_of_all_white_space(spark):
+    from tidewater.functions.decode import lenient_integer
+
+    df = spark.createDataFrame([("\t42",), ("42\n",), (" 42 \r\n",), ("4 2",), ("42\nx",)], "t string")
+    assert [r[0] for r in df.select(lenient_integer("t")).collect()] == [42, 42, 42, None, None]

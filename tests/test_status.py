@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import rows, tuples
 from tidewater.operators.status import (
@@ -147,3 +148,17 @@ def test_fold_resume_and_closed_form_agree_on_table(spark, sf001, tmp_path):
     assert rows(resumed.state()) == rows(status_as_of(msgs))
     assert rows(resumed.history()) == rows(status_history(msgs))
     assert rows(resumed.state(cut)) == rows(status_as_of(msgs, cut))
+
+
+def test_fold_run_again_applies_batches_added_since(spark, sf001):
+    from tidewater.operators.status import StatusFold
+    from tidewater.session import work_dir
+
+    msgs = spark.read.parquet(f"{sf001}/status_batches.parquet").where("batch_id between 6 and 11")
+    fold = StatusFold(spark, work_dir(spark, "test-added-batches"))
+    assert fold.run(msgs.where("batch_id <= 8")) == 8
+    assert fold.run(msgs) == 11
+    assert rows(fold.state()) == rows(status_as_of(msgs))
+    late = msgs.limit(1).withColumn("batch_id", F.lit(2))
+    with pytest.raises(ValueError, match="in order"):
+        fold.run(msgs.unionByName(late))

@@ -92,3 +92,30 @@ def test_memory_and_parquet_sinks(spark, tmp_path):
     q = write_stream(stream, "parquet", checkpoint=str(tmp_path / "ck2"), available_now=True, path=str(tmp_path / "out"))
     q.awaitTermination()
     assert spark.read.parquet(str(tmp_path / "out")).count() == 5
+
+
+def test_stream_reads_a_table_stored_as_file_or_folder(spark, tmp_path):
+    from tidewater.sources.tables import stream_table
+    from tidewater.streaming.sinks import write_stream
+
+    spark.range(6).repartition(3).write.parquet(str(tmp_path / "folder.parquet"))
+    part = next((tmp_path / "folder.parquet").glob("part-*"))
+    (tmp_path / "file.parquet").write_bytes(part.read_bytes())
+    for name, want in (("folder", 6), ("file", spark.read.parquet(str(part)).count())):
+        stream = stream_table(spark, str(tmp_path), name, spark.range(0).schema)
+        out = str(tmp_path / f"out-{name}")
+        write_stream(stream, "parquet", checkpoint=str(tmp_path / f"ck-{name}"), available_now=True, path=out).awaitTermination()
+        assert spark.read.parquet(out).count() == want
+
+
+def test_replay_started_again_lands_units_added_since(spark):
+    root = work_dir(spark, "test-added-units")
+    df = _records(spark, BATCHES)
+    first = Replay(spark, df.where("trigger < 2"), F.col("trigger"), f"{root}/replay")
+    first.publish(0)
+    again = Replay(spark, df, F.col("trigger"), f"{root}/replay")
+    assert again.units() == [1, 2, 3]
+    for unit in again.units():
+        again.publish(unit)
+    assert again.units() == []
+    assert rows(spark.read.schema(df.schema).parquet(again.inbox)) == rows(df)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _path(spark: SparkSession, path: str):
@@ -57,6 +60,23 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def land_new_keys(spark: SparkSession, df: DataFrame, column: str, folder: str, known: list[int]) -> list[int]:
+    """Add the rows of ``df`` to ``folder``, one sub-folder ``<column>=<key>`` per key, but for the ``known`` keys.
+
+    Rows are first written beside ``folder``; finished sub-folders then move in one by one, so a
+    run that breaks off leaves no half-written key.  Returns the new keys in ascending order.
+    """
+    mkdirs(spark, folder)
+    if known:
+        df = df.join(F.broadcast(spark.createDataFrame([(k,) for k in known], f"{column} long")), column, "left_anti")
+    staged, prefix = f"{folder}-{uuid.uuid4().hex[:12]}", f"{column}="
+    df.write.partitionBy(column).parquet(staged)
+    names = [n for n in list_names(spark, staged) if n.removeprefix(prefix).lstrip("-").isdigit()]
+    for name in names:
+        rename(spark, f"{staged}/{name}", f"{folder}/{name}")
+    return sorted(int(n.removeprefix(prefix)) for n in names)
+
+
 def size_bytes(spark: SparkSession, path: str) -> int:
     """Total bytes of the files under ``path``."""
     p, fs = _path(spark, path)

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Text accepted as an integer: optional sign, ASCII digits, optional ".digits" fraction.
-INTEGER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+#: Text accepted as an integer: optional sign, ASCII digits, optional ".digits" fraction, blanks and control signs around it.
+INTEGER_TEXT = r"^[\x00-\x20]*[+-]?[0-9]+(\.[0-9]+)?[\x00-\x20]*\z"
 #: The sign and whole part of such text; the fraction is dropped (truncation toward zero).
-INTEGER_WHOLE_PART = r"^([+-]?[0-9]+)"
+INTEGER_WHOLE_PART = r"^[\x00-\x20]*([+-]?[0-9]+)"
 
 #: Largest magnitude of epoch seconds a Spark timestamp (microseconds in a long) can hold.
 MAX_TIMESTAMP_SECONDS = 9_223_372_036_854
@@ -44,7 +44,7 @@ def lenient_integer(text: Column | str, type_name: str = "int") -> Column:
     ``'1.9'`` is 1, ``'-3.7'`` is -3, ``'+7'`` is 7.  Exponents, hex, ``NaN``,
     non-ASCII digits and empty text are null, as is any value outside the type.
     """
-    t = F.trim(_col(text))
+    t = _col(text)
     whole = F.regexp_extract(t, INTEGER_WHOLE_PART, 1)
     return F.when(t.rlike(INTEGER_TEXT), whole.try_cast(type_name))
 

@@ -17,12 +17,20 @@ _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 def json_object(text: Column) -> Column:
     """The text as a variant when it is exactly one JSON object, else null.
 
-    Invalid or truncated text, arrays, scalars and text with trailing content
-    after the closing brace give null.
+    Invalid or truncated text, arrays, scalars, several objects in a row and text with
+    trailing content after the closing brace give null.
     """
-    parsed = F.try_parse_json(text)
-    braced = text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
-    return F.when(braced & parsed.isNotNull(), parsed)
+    return _only_object(text, _parsed(text))
+
+
+def _parsed(text: Column) -> Column:
+    """The text parsed as the first element of an array that ends with a mark, which trailing content would displace."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+
+
+def _only_object(text: Column, parsed: Column) -> Column:
+    marked = (F.try_variant_get(parsed, "$[1]", "string") == "end") & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    return F.when(text.rlike(r"^\s*\{") & marked, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def with_json_object(df: DataFrame, text: Column, alias: str) -> DataFrame:
@@ -32,7 +40,8 @@ def with_json_object(df: DataFrame, text: Column, alias: str) -> DataFrame:
     it into each later filter and projection that reads ``alias`` nor push
     those filters beneath it, so every row is parsed exactly once.
     """
-    return df.select("*", F.inline(F.array(F.struct(json_object(text).alias(alias)))))
+    parsed = df.select("*", F.inline(F.array(F.struct(_parsed(text).alias("_parsed")))))
+    return parsed.withColumn(alias, _only_object(text, F.col("_parsed"))).drop("_parsed")
 
 
 def _member_type(obj: Column, path: str) -> Column:

@@ -296,17 +296,20 @@ class StatusFold:
     def run(self, messages: DataFrame, through: int | None = None) -> int | None:
         """Apply every batch of ``messages`` after the last committed one, up to ``through``.
 
+        Messages may hold batches that earlier runs did not have; they are added to the laid-out input.
         Returns the last committed batch id.  Batch ids are applied in ascending
         order; the distinct ids are the only thing brought to the driver.
         """
-        landing = f"{self.root}/input"
-        if not fs.exists(self.spark, f"{landing}/_SUCCESS"):
-            messages.write.mode("overwrite").partitionBy("batch_id").parquet(landing)
-        prefix = "batch_id="
-        ids = sorted(int(n[len(prefix):]) for n in fs.list_names(self.spark, landing) if n.startswith(prefix) and n[len(prefix):].lstrip("-").isdigit())
+        landing, prefix = f"{self.root}/input", "batch_id="
+        names = [n.removeprefix(prefix) for n in fs.list_names(self.spark, landing)]
+        known = [int(n) for n in names if n.lstrip("-").isdigit()]
+        new = fs.land_new_keys(self.spark, messages.where("batch_id is not null"), "batch_id", landing, known)
+        ids = sorted([*known, *new])
         message_schema = messages.drop("batch_id").schema
         done = self.committed_steps()
         last = done[-1] if done else None
+        if last is not None and new and new[0] < last:
+            raise ValueError(f"batch {new[0]} came after batch {last} was applied; batches must come in order")
         for b in ids:
             if through is not None and b > through:
                 break

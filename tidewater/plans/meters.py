@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.decode import utf8
-from tidewater.functions.time import floor_div
 from tidewater.operators.aggregates import FoldAggregate, collect_by_key, distinct_by_key, latest_by_key
 from tidewater.operators.records import decode_readings
 from tidewater.sources.tables import read_table
@@ -105,11 +104,12 @@ def meter_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per meter id: readings appended more than the lateness tolerance after their event time."""
     decoded = decode_readings(_records(spark, data_dir), keep=("timestamp",))
-    delay_us = F.unix_micros("timestamp") - F.unix_micros("event_time")
-    late = decoded.withColumn("_delay_us", delay_us).where(F.col("_delay_us") > F.lit(LATENESS_SECONDS * 1_000_000))
+    # in whole seconds, as microseconds overflow for the earliest event times; event times have no fraction
+    delay, fraction = F.unix_seconds("timestamp") - F.unix_seconds("event_time"), F.date_format("timestamp", "SSSSSS") != "000000"
+    late = decoded.withColumn("_delay", delay).where((F.col("_delay") > LATENESS_SECONDS) | ((F.col("_delay") == LATENESS_SECONDS) & fraction))
     return late.groupBy("id").agg(
         F.count(F.lit(1)).alias("late_records"),
-        floor_div(F.max("_delay_us"), 1_000_000).alias("max_delay_seconds"),
+        F.max("_delay").alias("max_delay_seconds"),
     )
 
 

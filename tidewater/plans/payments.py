@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.aggregates import latest_by_key
 from tidewater.operators.records import decode_payments, decode_registrations
 from tidewater.sources.tables import read_table
 
@@ -40,9 +39,8 @@ def decode_transaction_messages(spark: SparkSession, data_dir: str) -> DataFrame
 def latest_names(registrations: DataFrame) -> DataFrame:
     """Per non-null key: the name of the latest registration (broker time, partition, offset) and the count."""
     keyed = registrations.where(F.col("key").isNotNull())
-    latest = latest_by_key(keyed, ["key"], ["timestamp", "partition", "offset"], ["name"])
-    counts = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("registrations"))
-    return latest.join(counts, "key")
+    latest = F.max_by(F.struct("name"), F.struct("timestamp", "partition", "offset"))
+    return keyed.groupBy("key").agg(latest["name"].alias("name"), F.count(F.lit(1)).alias("registrations"))
 
 
 def customer_latest_name(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
     """The table ``name`` of ``data_dir`` read as a stream with a fixed schema.
 
-    A file stream watches a folder, so the folder is watched with a name
-    filter; files matching ``name`` that appear later are picked up too.
+    The table may be one file or a folder of part files.  A file stream takes no
+    single file as its path, but it does take a pattern that matches just that one.
     """
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    path = table_path(data_dir, name)
+    return spark.readStream.schema(schema).parquet(f"{path[:-1]}[{path[-1]}]")
