@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.vocabulary import SPLIT_PATTERN, read_ranks
 
 #: Most frequent words that are encoded beforehand and sent to every task, at most.
-FREQUENT = 1 << 19
+FREQUENT = 1 << 18
 #: Bytes of text whose words are encoded together.
 BATCH_BYTES = 1 << 23
 #: Parts of the literal rank map.  Spark searches a map from end to end, so it is kept as an array of small maps.
