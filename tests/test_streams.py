@@ -119,3 +119,18 @@ def test_replay_started_again_lands_units_added_since(spark):
         again.publish(unit)
     assert again.units() == []
     assert rows(spark.read.schema(df.schema).parquet(again.inbox)) == rows(df)
+
+
+def test_hourly_replay_emits_one_hour_per_trigger_over_a_restart(spark, tmp_path):
+    from tidewater.plans import streams
+
+    _records(spark, BATCHES).drop("trigger").write.parquet(str(tmp_path / "meter_records.parquet"))
+    root = work_dir(spark, "test-hours")
+    for part in (slice(0, 2), slice(2, 4)):
+        replay = streams._hourly_replay(spark, str(tmp_path), root)
+        hours = replay.units() if part.start else replay.units()[part]
+        assert len(hours) == 2
+        streams._run_hours(spark, replay, root, hours)
+    want = [(T0 + dt.timedelta(hours=k), *row) for k, emitted in enumerate(EMITTED) for row in emitted]
+    assert rows(streams._trigger_rows(spark, root)) == tuples(want)
+    assert spark.read.parquet(f"{root}/out").select("batch_id", "trigger_hour").distinct().count() == 4
