@@ -89,7 +89,7 @@ def test_load_and_report(spark):
 
 
 def test_summaries(spark):
-    events = el.kept_events(_lines(spark, FILES))
+    events = el.checked_lines(_lines(spark, FILES))
     stages = el.stage_summary(events).collect()
     assert len(stages) == 1
     s = stages[0]
@@ -157,6 +157,51 @@ def test_read_event_log_folders(spark, tmp_path):
     assert [r.event for r in events][:2] == ["SparkListenerLogStart", "SparkListenerApplicationStart"]
 
 
+def test_numbered_files_are_read_by_number(spark, tmp_path):
+    import gzip
+
+    import zstandard
+
+    from tidewater.sources.eventlogs import read_event_logs
+
+    app = tmp_path / "logs 1+1" / "eventlog_v2_app-7"
+    app.mkdir(parents=True)
+    (app / "appstatus_app-7").write_text("")
+    # Made-up events, one a file: the file's number.
+    for n, pack in ((1, zstandard.compress), (2, gzip.compress), (10, bytes)):
+        suffix = {1: ".zstd", 2: ".gz", 10: ""}[n]
+        (app / f"events_{n}_app-7{suffix}").write_bytes(pack((_line("SparkListenerLogStart", n=n) + "\n").encode()))
+    got = el.load_events(read_event_logs(spark, str(tmp_path))).orderBy("seq").collect()
+    assert [(r.file, r.seq, json.loads(r.json)["n"]) for r in got] == [(f"events_{n}_app-7", i, n) for i, n in ((1, 1), (2, 2), (3, 10))]
+    assert got[0].app_dir.endswith("/logs 1+1/eventlog_v2_app-7")
+    (tmp_path / "eventlog_v2_app-8").mkdir()
+    (tmp_path / "eventlog_v2_app-8" / "appstatus_app-8").write_text("x")
+    with pytest.raises(el.EventLogError, match="app-8"):
+        read_event_logs(spark, str(tmp_path))
+
+
+def test_a_log_that_spark_wrote(spark, tmp_path):
+    import subprocess
+    import sys
+
+    from tidewater.sources.eventlogs import read_event_logs
+
+    program = """
+import sys
+from tidewater.session import build_session
+conf = {"spark.eventLog.enabled": "true", "spark.eventLog.dir": sys.argv[1]}
+spark = build_session("logged", master="local[1]", shuffle_partitions=1, conf=conf)
+spark.range(10).selectExpr("sum(id)").collect()
+spark.stop()
+"""
+    subprocess.run([sys.executable, "-c", program, tmp_path.as_uri()], check=True)
+    events = el.checked_lines(read_event_logs(spark, str(tmp_path)))
+    jobs = el.job_summary(events)
+    assert {j.result for j in jobs.collect()} == {"JobSucceeded"}
+    app = el.app_summary(events, jobs, el.stage_summary(events)).collect()[0]
+    assert (app.app_name, app.complete, app.jobs > 0, app.tasks > 0) == ("logged", True, True, True)
+
+
 def test_read_event_logs_without_logs_fails(spark, tmp_path):
     from tidewater.sources.eventlogs import read_event_logs
 
@@ -173,7 +218,7 @@ def test_quantiles_within_rank_tolerance(spark):
     runs = [rnd.choice([rnd.randrange(0, 50), rnd.randrange(0, 5000)]) for _ in range(1500)]
     # Made-up task ends of one stage attempt, plus a live file holding only the start line.
     files = {"eventlog": [_line("SparkListenerLogStart")] + [_task(3, i, "1", r, 0) for i, r in enumerate(runs)]}
-    q = el.stage_task_quantiles(el.kept_events(_lines(spark, files))).collect()[0]
+    q = el.stage_task_quantiles(el.checked_lines(_lines(spark, files))).collect()[0]
     ordered = sorted(runs)
     n = len(ordered)
     assert q.tasks == n
@@ -186,5 +231,5 @@ def test_quantiles_within_rank_tolerance(spark):
 def test_stage_skew(spark):
     # Made-up task ends: one slow task on executor 9.
     files = {"eventlog": [_task(5, i, "1", 10, 0) for i in range(5)] + [_task(5, 99, "9", 200, 0)]}
-    r = el.stage_skew(el.kept_events(_lines(spark, files))).collect()[0]
+    r = el.stage_skew(el.checked_lines(_lines(spark, files))).collect()[0]
     assert (r.tasks, r.median_run_ms, r.max_run_ms, r.skew, r.slowest_task, r.slowest_executor) == (6, 10, 200, 20.0, 99, "9")

@@ -54,6 +54,7 @@ CASES = [
     (eventlogs.event_log_load, eventlogs.EVENT_LOG_LOAD_SQL),
     (eventlogs.dropped_event_report, eventlogs.DROPPED_EVENT_REPORT_SQL),
     (eventlogs.event_log_validation, eventlogs.EVENT_LOG_VALIDATION_SQL),
+    (eventlogs.sql_execution_cost, eventlogs.SQL_EXECUTION_COST_SQL),
     (eventlogs.stage_skew_report, eventlogs.STAGE_SKEW_REPORT_SQL),
 ]
 

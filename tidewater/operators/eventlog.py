@@ -1,13 +1,14 @@
 """Application event logs: ordering, validation, decoding and per-entity summaries.
 
-Input is one row per log line: ``path`` (folder/file), ``line_no`` and the
-``line`` text.  A folder holds one application's files: rotated
-``eventlog-<date>.gz`` files and usually a live ``eventlog``.  Files other
-than ``eventlog*`` are ignored.  Files are read rotated ones first, by name,
-then the live file.  Every line must be a JSON object; only the very last
-line of a folder may be cut off (it is skipped), a bad line anywhere else
-fails the load.  Events of unknown types, and SQL execution events with
-members outside their allowed list, are dropped and reported.
+Input is one row per log line: ``path`` (folder/file), ``line_no`` and the ``line`` text.  A folder
+holds one application's log files, in one of two layouts:
+
+* numbered files ``events_<n>_<app>`` in a folder ``eventlog_v2_<app>``, read by ascending number;
+* rotated files ``eventlog-<date>``, read by name, and then the live file ``eventlog``.
+
+Other files are ignored.  Every line must be a JSON object; only the very last line of a folder may be
+cut off (it is skipped), a bad line anywhere else fails the load.  Events of unknown types, and SQL
+execution events with members outside their allowed list, are dropped and reported.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from tidewater.session import checkpoint_root
 KNOWN_EVENT_PREFIXES = ("SparkListener", "org.apache.spark.")
 #: Name of the live log file of a folder; rotated files carry a suffix.
 LIVE_FILE = "eventlog"
+#: Folders with numbered log files start with this, and the files' names match the pattern.
+NUMBERED_FOLDER = "eventlog_v2_"
+NUMBERED_FILE = r"^events_([0-9]+)_"
 SQL_START = "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart"
 SQL_END = "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionEnd"
 #: Members a SQL execution start or end line may hold; lines with others are dropped.
@@ -40,55 +44,55 @@ class EventLogError(ValueError):
 
 
 def with_folder(lines: DataFrame) -> DataFrame:
-    """Split ``path`` at its last '/' into ``app_dir`` and ``file``."""
+    """Split ``path`` at its last '/' into ``app_dir`` and ``file``, and add ``part``.
+
+    Log files are read by ascending (``part``, ``file``); other files have no ``part``.
+    """
     file = F.substring_index("path", "/", -1)
     app_dir = F.expr("substring(path, 1, length(path) - length(substring_index(path, '/', -1)) - 1)")
-    return lines.withColumn("app_dir", app_dir).withColumn("file", file)
+    numbered = F.substring_index("app_dir", "/", -1).startswith(NUMBERED_FOLDER)
+    live_last = F.when(F.col("file").startswith(LIVE_FILE), (F.col("file") == F.lit(LIVE_FILE)).cast("long"))
+    number = F.regexp_extract("file", NUMBERED_FILE, 1).try_cast("long")
+    return (
+        lines.withColumn("app_dir", app_dir)
+        .withColumn("file", file)
+        .withColumn("part", F.when(numbered, number).otherwise(live_last))
+    )
 
 
 def file_order(lines: DataFrame) -> DataFrame:
-    """Per folder, the ``eventlog*`` files in reading order: ``app_dir, file, position, lines``."""
+    """Per folder, the log files in reading order: ``app_dir, file, position, lines``."""
     files = (
-        with_folder(lines)
-        .where(F.col("file").startswith(LIVE_FILE))
-        .groupBy("app_dir", "file")
-        .agg(F.count(F.lit(1)).alias("lines"))
+        with_folder(lines).where(F.col("part").isNotNull()).groupBy("app_dir", "part", "file").agg(F.count(F.lit(1)).alias("lines"))
     )
-    w = Window.partitionBy("app_dir").orderBy((F.col("file") == F.lit(LIVE_FILE)).asc(), F.col("file").asc())
+    w = Window.partitionBy("app_dir").orderBy("part", "file")
     return files.select("app_dir", "file", F.row_number().over(w).cast("int").alias("position"), "lines")
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every line of the ``eventlog*`` files with its reading order and verdict.
-
-    Adds ``is_live`` (the line is in the live file, read last), ``v`` (the
-    parsed object, null when the line is not one JSON object), ``malformed``,
-    ``is_last`` (the folder's very last line), ``event`` (the ``Event`` text)
-    and ``bad_members`` (members a SQL execution line may not hold).  Reading
-    order within a folder is (``is_live``, ``file``, ``line_no``).
-    """
-    located = (
-        with_folder(lines)
-        .where(F.col("file").startswith(LIVE_FILE))
-        .withColumn("is_live", F.col("file") == F.lit(LIVE_FILE))
-    )
-    order = F.struct("is_live", "file", "line_no")
-    last = located.groupBy("app_dir").agg(F.max(order).alias("_last"))
-    event = json_text(F.col("v"), "$.Event")
+def _parsed(located: DataFrame) -> DataFrame:
+    """Add ``v`` (the line as an object, null when it is not one), ``event`` (its type) and ``bad_members``
+    (members that a SQL execution line may not hold)."""
+    event = F.col("event")
     allowed = F.when(event == F.lit(SQL_START), F.array(*map(F.lit, ALLOWED_MEMBERS[SQL_START]))).when(
         event == F.lit(SQL_END), F.array(*map(F.lit, ALLOWED_MEMBERS[SQL_END]))
     )
     return (
-        with_json_object(located.join(last, "app_dir", "inner"), F.col("line"), "v")
-        .withColumn("malformed", F.col("v").isNull())
-        .withColumn("is_last", order == F.col("_last"))
-        .withColumn("event", event)
-        .withColumn(
-            "bad_members",
-            F.when(allowed.isNotNull() & ~F.col("malformed"), F.array_except(F.json_object_keys("line"), allowed)),
-        )
-        .drop("_last")
+        with_json_object(located, F.col("line"), "v")
+        .withColumn("event", json_text(F.col("v"), "$.Event"))
+        .withColumn("bad_members", F.when(allowed.isNotNull(), F.array_except(F.json_object_keys("line"), allowed)))
+    )
+
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its folder, file and verdict; lines of other files have no ``part`` and no text.
+
+    Columns: ``app_dir, part, file, line_no, line, malformed, event, bad_members``.
+    """
+    located = with_folder(lines).select(
+        "app_dir", "part", "file", "line_no", F.when(F.col("part").isNotNull(), F.col("line")).alias("line")
     )
+    malformed = F.col("part").isNotNull() & F.col("v").isNull()
+    return _parsed(located).withColumn("malformed", malformed).drop("v")
 
 
 def _known(event: Column) -> Column:
@@ -98,124 +102,121 @@ def _known(event: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def _verdicts(lines: DataFrame, classified: DataFrame) -> DataFrame:
-    folders = with_folder(lines).select("app_dir").distinct()
-    checked = classified.groupBy("app_dir").agg(
-        F.countDistinct("file").alias("log_files"),
-        F.bool_or("is_live").alias("has_live"),
-        F.count_if("malformed").alias("malformed_lines"),
-        F.bool_or(F.col("malformed") & F.col("is_last")).alias("last_line_forgiven"),
-        F.count_if(F.col("malformed") & ~F.col("is_last")).alias("_fatal"),
+def _verdicts(classified: DataFrame) -> DataFrame:
+    """Per folder what :func:`validate` returns, and ``last_file``.  Only a few numbers per file are shuffled."""
+    is_log = F.col("part").isNotNull()
+    place = F.struct("part", "file", "line_no")
+    files = classified.groupBy("app_dir", "part", "file").agg(
+        F.count_if("malformed").alias("bad"),
+        F.max(F.when(is_log, place)).alias("last"),
+        F.min(F.when(F.col("malformed"), place)).alias("first_bad"),
+        F.max(F.when(F.col("malformed"), place)).alias("last_bad"),
     )
-    out = folders.join(checked, "app_dir", "left")
-    return out.select(
+    folders = files.groupBy("app_dir").agg(
+        F.count_if(is_log).alias("log_files"),
+        F.bool_or(is_log & (F.col("file") == F.lit(LIVE_FILE))).alias("has_live"),
+        F.sum("bad").alias("malformed_lines"),
+        *[f(c).alias(c) for f, c in [(F.max, "last"), (F.min, "first_bad"), (F.max, "last_bad")]],
+    )
+    return folders.select(
         "app_dir",
-        F.coalesce("log_files", F.lit(0)).cast("long").alias("log_files"),
-        F.coalesce("has_live", F.lit(False)).alias("has_live"),
-        F.coalesce("malformed_lines", F.lit(0)).cast("long").alias("malformed_lines"),
-        F.coalesce("last_line_forgiven", F.lit(False)).alias("last_line_forgiven"),
-        ((F.coalesce("log_files", F.lit(0)) == 0) | (F.coalesce("_fatal", F.lit(0)) > 0)).alias("load_fails"),
+        "log_files",
+        "has_live",
+        "malformed_lines",
+        F.coalesce(F.col("last_bad") == F.col("last"), F.lit(False)).alias("last_line_forgiven"),
+        ((F.col("log_files") == 0) | F.coalesce(F.col("first_bad") < F.col("last"), F.lit(False))).alias("load_fails"),
+        F.col("last.file").alias("last_file"),
     )
 
 
 def validate(lines: DataFrame) -> DataFrame:
     """Per folder: log files, live file present, malformed lines, whether the load forgives or fails."""
-    return _verdicts(lines, classify_lines(lines))
-
+    return _verdicts(classify_lines(lines)).drop("last_file")
 
-def check_loadable(lines: DataFrame, classified: DataFrame | None = None) -> None:
-    """Raise :class:`EventLogError` naming the folders that cannot be loaded (one small job)."""
-    verdicts = _verdicts(lines, classified if classified is not None else classify_lines(lines))
-    bad = verdicts.where("load_fails").select("app_dir").limit(10).collect()
-    if bad:
-        raise EventLogError("event-log folders cannot be loaded: " + ", ".join(r[0] for r in bad))
 
-
-def classified_lines(lines: DataFrame) -> DataFrame:
-    """:func:`classify_lines`, written once to the shared checkpoint folder.
-
-    Every line is parsed once; the load check, the numbering and the
-    summaries then read the written rows instead of parsing again.
-    """
-    checkpoint_root(lines.sparkSession)
-    return classify_lines(lines).checkpoint(eager=True)
+def _check(classified: DataFrame) -> None:
+    """Raise :class:`EventLogError` with the number of folders that cannot be loaded and the first ten names."""
+    bad = _verdicts(classified).where("load_fails").select("app_dir")
+    first = bad.orderBy("app_dir").limit(10).collect()
+    if first:
+        raise EventLogError(f"{bad.count()} event-log folders cannot be loaded: " + ", ".join(str(r.app_dir) for r in first))
 
 
 def _kept(classified: DataFrame) -> DataFrame:
-    kept = classified.where(
-        ~F.col("malformed") & _known(F.col("event")) & (F.col("bad_members").isNull() | (F.size("bad_members") == 0))
-    )
-    return kept.select(
-        "app_dir", "is_live", "file", "line_no", F.struct("is_live", "file", "line_no").alias("pos"), "event", "line", "v"
-    )
+    """Lines of known events without members that they may not hold."""
+    return classified.where(_known(F.col("event")) & (F.coalesce(F.size("bad_members"), F.lit(0)) <= 0))
 
 
-def _numbered(kept: DataFrame) -> DataFrame:
-    narrow = kept.select("app_dir", "is_live", "file", "line_no", "event", "line")
-    numbered = number_rows(narrow, ["app_dir"], ["is_live", "file"], "line_no", "seq")
-    return numbered.select("app_dir", "file", "line_no", "seq", "event", F.col("line").alias("json"))
+def _numbered(classified: DataFrame) -> DataFrame:
+    numbered = number_rows(_kept(classified).drop("malformed", "bad_members"), ["app_dir"], ["part", "file"], "line_no", "seq")
+    text = [F.col("line").alias("json")] if "line" in classified.columns else []
+    return numbered.select("app_dir", "file", "line_no", "seq", "event", *text)
 
 
 def _dropped(classified: DataFrame) -> DataFrame:
-    c = classified
-    unknown = c.where(~F.col("malformed") & ~_known(F.col("event"))).select(
+    known = _known(F.col("event"))
+    unknown = classified.where(F.col("part").isNotNull() & ~F.col("malformed") & ~known).select(
         "app_dir", F.lit("unknown_event").alias("reason"), F.col("event").alias("name")
     )
     members = (
-        c.where(~F.col("malformed") & _known(F.col("event")) & F.col("bad_members").isNotNull() & (F.size("bad_members") > 0))
+        classified.where(known)
         .select("app_dir", "event", F.explode("bad_members").alias("_m"))
         .select("app_dir", F.lit("unknown_property").alias("reason"), F.concat_ws(".", "event", "_m").alias("name"))
     )
-    cut = c.where(F.col("malformed") & F.col("is_last")).select(
-        "app_dir", F.lit("truncated_last_line").alias("reason"), F.col("file").alias("name")
+    cut = _verdicts(classified).where("last_line_forgiven").select(
+        "app_dir", F.lit("truncated_last_line").alias("reason"), F.col("last_file").alias("name")
     )
     return unknown.unionByName(members).unionByName(cut).groupBy("app_dir", "reason", "name").agg(
         F.count(F.lit(1)).alias("lines")
     )
 
 
-def _loaded(lines: DataFrame, check: bool) -> DataFrame:
-    classified = classified_lines(lines)
-    if check:
-        check_loadable(lines, classified)
-    return classified
+def _loaded(lines: DataFrame, text: bool = True) -> DataFrame:
+    """:func:`classify_lines`, checked, and written once to the shared checkpoint folder.
 
-
-def kept_events(lines: DataFrame, check: bool = True) -> DataFrame:
-    """The kept event lines with their reading position, before numbering.
-
-    Columns: ``app_dir, is_live, file, line_no, pos`` (a struct ordering the
-    folder's lines in reading order), ``event``, ``line`` and the parsed
-    object ``v``.  Summaries that only need "the first event of a kind" order
-    by ``pos`` and need no numbering.  With ``check`` the load fails on
-    folders without log files or with a malformed line before the last one.
+    The check, the numbering and the report read the written verdicts instead of parsing again.
     """
-    return _kept(_loaded(lines, check))
+    checkpoint_root(lines.sparkSession)
+    classified = classify_lines(lines)
+    classified = (classified if text else classified.drop("line")).checkpoint(eager=True)
+    _check(classified)
+    return classified
 
 
-def load_events(lines: DataFrame, check: bool = True) -> DataFrame:
+def load_events(lines: DataFrame, text: bool = True) -> DataFrame:
     """The kept events of every folder, in reading order.
 
-    Columns: ``app_dir, file, line_no, seq, event, json``; ``seq`` numbers
-    the folder's kept lines from 1.  Summaries read the parsed objects from
-    :func:`kept_events` instead, so the numbering moves only the text.
+    Columns: ``app_dir, file, line_no, seq, event`` and, with ``text``, ``json``; ``seq`` numbers the
+    folder's kept lines from 1.  Raises :class:`EventLogError` on folders without log files or with a
+    malformed line before the last one.
     """
-    return _numbered(_kept(_loaded(lines, check)))
+    return _numbered(_loaded(lines, text))
 
 
-def load_with_report(lines: DataFrame, check: bool = True) -> tuple[DataFrame, DataFrame]:
+def load_with_report(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The loaded events and, from the same parsed lines, the report of what was dropped or forgiven."""
-    classified = _loaded(lines, check)
-    return _numbered(_kept(classified)), _dropped(classified)
+    classified = _loaded(lines)
+    return _numbered(classified), _dropped(classified)
 
 
-def dropped_events(lines: DataFrame, check: bool = True) -> DataFrame:
+def dropped_events(lines: DataFrame) -> DataFrame:
     """One row per folder and cause of the lines the load dropped or forgave, with the line count."""
-    return _dropped(_loaded(lines, check))
+    return _dropped(_loaded(lines, text=False))
+
+
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """The log files' lines, unparsed, for the summaries below: ``app_dir``, ``pos`` (orders a folder's lines) and ``line``.
+
+    The same folders fail as in :func:`load_events`.  Nothing is written: the check reads the lines
+    once, and each summary reads them again and parses only lines of the event types it needs.
+    """
+    _check(classify_lines(lines))
+    located = with_folder(lines).where(F.col("part").isNotNull())
+    return located.select("app_dir", F.struct("part", "file", "line_no").alias("pos"), "line")
 
 
 # ---------------------------------------------------------------------------
-# Summaries over kept events (kept_events or load_events)
+# Summaries; ``events`` are checked_lines, where not said otherwise
 # ---------------------------------------------------------------------------
 
 
@@ -236,10 +237,13 @@ def _first(events: DataFrame, keys: list[str], cols: dict[str, Column]) -> DataF
 
 
 def _of_type(events: DataFrame, event: str) -> DataFrame:
-    return events.where(F.col("event") == F.lit(event))
+    """The kept events of one type, parsed as ``v``.  Lines without the type's name (or an escape that may spell it) are not parsed."""
+    may_be = F.col("line").contains(event) | F.col("line").contains("\\u")
+    return _kept(_parsed(events.where(may_be))).where(F.col("event") == F.lit(event))
 
 
 def event_type_counts(events: DataFrame) -> DataFrame:
+    """Per folder and event type of :func:`load_events`: lines, first and last number."""
     return events.groupBy("app_dir", "event").agg(
         F.count(F.lit(1)).alias("events"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
     )
@@ -300,16 +304,19 @@ def job_summary(events: DataFrame) -> DataFrame:
     )
 
 
-def job_stage_map(events: DataFrame, stages: DataFrame) -> DataFrame:
-    """One row per job and planned stage, and whether that stage ran (has a stage summary row)."""
+def _planned_stages(events: DataFrame) -> DataFrame:
     starts = _first(
         _of_type(events, "SparkListenerJobStart").withColumn("job_id", _get("$['Job ID']", "bigint")),
         ["app_dir", "job_id"],
         {"_stage_ids": _get("$['Stage IDs']", "array<bigint>")},
     )
-    planned = starts.select("app_dir", "job_id", F.explode("_stage_ids").alias("stage_id"))
+    return starts.select("app_dir", "job_id", F.explode("_stage_ids").alias("stage_id"))
+
+
+def job_stage_map(events: DataFrame, stages: DataFrame) -> DataFrame:
+    """One row per job and planned stage, and whether that stage ran (has a stage summary row)."""
     ran = stages.select("app_dir", "stage_id").distinct().withColumn("ran", F.lit(True))
-    return planned.join(ran, ["app_dir", "stage_id"], "left").select(
+    return _planned_stages(events).join(ran, ["app_dir", "stage_id"], "left").select(
         "app_dir", "job_id", "stage_id", F.coalesce("ran", F.lit(False)).alias("ran")
     )
 
@@ -434,14 +441,17 @@ def executor_registry(events: DataFrame) -> DataFrame:
     )
 
 
-def sql_summary(events: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Per folder and SQL execution: description, times, duration, error and number of jobs."""
-    keys = ["app_dir", "execution_id"]
-    starts = _first(
+def _sql_starts(events: DataFrame) -> DataFrame:
+    return _first(
         _of_type(events, SQL_START).withColumn("execution_id", _get("$.executionId", "bigint")),
-        keys,
+        ["app_dir", "execution_id"],
         {"description": _get("$.description"), "start_ms": _get("$.time", "bigint")},
     )
+
+
+def sql_summary(events: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Per folder and SQL execution: description, times, duration, error and number of jobs."""
+    keys = ["app_dir", "execution_id"]
     ends = _first(
         _of_type(events, SQL_END).withColumn("execution_id", _get("$.executionId", "bigint")),
         keys,
@@ -452,7 +462,7 @@ def sql_summary(events: DataFrame, jobs: DataFrame) -> DataFrame:
         .groupBy("app_dir", F.col("sql_execution_id").alias("execution_id"))
         .agg(F.count(F.lit(1)).alias("jobs"))
     )
-    j = starts.join(ends, keys, "left").join(per_exec, keys, "left")
+    j = _sql_starts(events).join(ends, keys, "left").join(per_exec, keys, "left")
     return j.select(
         *keys,
         "description",
@@ -464,9 +474,32 @@ def sql_summary(events: DataFrame, jobs: DataFrame) -> DataFrame:
     )
 
 
+def sql_cost(events: DataFrame) -> DataFrame:
+    """What each SQL execution cost: jobs, stages, tasks, run time, shuffled and spilled bytes.
+
+    A stage that several jobs planned counts for the smallest job id, so the executions of a folder add
+    up to its stage summaries.  Jobs outside SQL and stages of no job share a row without execution id.
+    """
+    counts = ["tasks", "failed_tasks", "run_time_ms", "shuffle_read_bytes", "shuffle_write_bytes", "memory_spilled", "disk_spilled"]
+    jobs = job_summary(events).select("app_dir", "job_id", F.col("sql_execution_id").alias("execution_id"))
+    owners = _planned_stages(events).groupBy("app_dir", "stage_id").agg(F.min("job_id").alias("job_id"))
+    stages = stage_summary(events).groupBy("app_dir", "stage_id").agg(*[F.sum(c).alias(c) for c in counts])
+    owned = stages.join(owners, ["app_dir", "stage_id"], "left").join(jobs, ["app_dir", "job_id"], "left")
+    rows = jobs.withColumn("jobs", F.lit(1)).unionByName(owned.withColumn("jobs", F.lit(0)), allowMissingColumns=True)
+    costs = rows.groupBy("app_dir", "execution_id").agg(
+        F.sum("jobs").alias("jobs"),
+        F.count("stage_id").alias("stages"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in counts],
+    )
+    names = _sql_starts(events).select("app_dir", "execution_id", "description")
+    return costs.join(names, ["app_dir", "execution_id"], "left").select(
+        "app_dir", "execution_id", "description", "jobs", "stages", *counts
+    )
+
+
 def app_summary(events: DataFrame, jobs: DataFrame, stages: DataFrame) -> DataFrame:
     """One row per folder: application identity, run span, completeness, job, stage and task counts."""
-    folders = events.select("app_dir").distinct()
+    folders = _kept(_parsed(events)).select("app_dir").distinct()
     start = _first(
         _of_type(events, "SparkListenerApplicationStart"),
         ["app_dir"],

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import eventlog as el
 from tidewater.session import work_dir
 from tidewater.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "log_lines")
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return el.kept_events(_lines(spark, data_dir))
+    return el.checked_lines(_lines(spark, data_dir))
 
 
 def event_log_file_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,19 +29,29 @@ def event_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return el.validate(_lines(spark, data_dir))
 
 
-def event_log_load(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
-    """The ordered, decoded events; the dropped-event report is written to ``report_dir`` as a side output."""
-    events, report = el.load_with_report(_lines(spark, data_dir))
-    report.write.mode("overwrite").parquet(report_dir or work_dir(spark, "dropped-events"))
+def load_lines(lines: DataFrame, report_dir: str | None = None) -> DataFrame:
+    """The ordered, decoded events of log lines; the report of dropped events is written to ``report_dir``.
+
+    Without ``report_dir`` it goes to a new folder under the session's checkpoint folder, which is logged.
+    """
+    report_dir = report_dir or work_dir(lines.sparkSession, "dropped-events")
+    events, report = el.load_with_report(lines)
+    report.write.mode("overwrite").parquet(report_dir)
+    logger.info("dropped events are reported in %s", report_dir)
     return events
 
 
+def event_log_load(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """:func:`load_lines` of the recorded log lines."""
+    return load_lines(_lines(spark, data_dir), report_dir)
+
+
 def dropped_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return el.dropped_events(_lines(spark, data_dir))
 
 
 def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return el.event_type_counts(el.load_events(_lines(spark, data_dir)))
+    return el.event_type_counts(el.load_events(_lines(spark, data_dir), text=False))
 
 
 def job_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +88,11 @@ def sql_execution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return el.sql_summary(events, el.job_summary(events))
 
 
+def sql_execution_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tasks, run time, shuffle and spill of each SQL execution, to find the queries worth tuning."""
+    return el.sql_cost(_events(spark, data_dir))
+
+
 def app_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     events = _events(spark, data_dir)
     return el.app_summary(events, el.job_summary(events), el.stage_summary(events))
@@ -322,3 +341,26 @@ SELECT app_dir, stage_id, attempt_id, count(*) AS tasks, quantile_disc(run, 0.5)
        arg_max(task_id, (run, task_id)) AS slowest_task, arg_max(executor_id, (run, task_id)) AS slowest_executor
 FROM t GROUP BY 1, 2, 3
 """.format(kept=_KEPT_LINES_SQL)
+
+SQL_EXECUTION_COST_SQL = """
+WITH st AS ({stages}),
+jb AS ({jobs}),
+mp AS ({map}),
+ex AS ({executions}),
+owner AS (SELECT app_dir, stage_id, min(job_id) AS job_id FROM mp GROUP BY 1, 2),
+r AS (
+  SELECT jb.app_dir, jb.sql_id, 1 AS jobs, NULL AS stage_id, 0 AS tasks, 0 AS failed, 0 AS run, 0 AS rd, 0 AS wr, 0 AS ms, 0 AS ds FROM jb
+  UNION ALL
+  SELECT st.app_dir, jb.sql_id, 0, st.stage_id, st.tasks, st.failed, st.run, st.rd, st.wr, st.ms, st.ds
+  FROM st LEFT JOIN owner o ON st.app_dir = o.app_dir AND st.stage_id = o.stage_id
+  LEFT JOIN jb ON o.app_dir = jb.app_dir AND o.job_id = jb.job_id
+)
+SELECT r.app_dir, r.sql_id, any_value(ex.description), sum(r.jobs)::BIGINT, count(DISTINCT stage_id), sum(tasks)::BIGINT, sum(failed)::BIGINT,
+       sum(run)::BIGINT, sum(rd)::BIGINT, sum(wr)::BIGINT, sum(ms)::BIGINT, sum(ds)::BIGINT
+FROM r LEFT JOIN ex ON r.app_dir = ex.app_dir AND r.sql_id = ex.execution_id GROUP BY 1, 2
+""".format(
+    stages="SELECT * FROM (" + STAGE_SUMMARY_SQL + ") AS s(app_dir, stage_id, attempt_id, name, declared, t0, t1, tasks, failed, run, pt, pmin, pmed, pmax, rd, wr, ms, ds)",
+    jobs="SELECT * FROM (" + JOB_SUMMARY_SQL + ") AS s(app_dir, job_id, t0, t1, duration, result, description, sql_id, stages)",
+    map=JOB_STAGE_MAP_SQL,
+    executions=SQL_EXECUTION_SUMMARY_SQL,
+)
