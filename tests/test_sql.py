@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from tests.helpers import rows, tuples
-from tidewater.plans import eventlogs, meters, parcels, payments, points, shared
+from tidewater.plans import eventlogs, meters, parcels, payments, points, shared, streams
 
 CASES = [
     (shared.click_then_purchase_within_day, shared.CLICK_THEN_PURCHASE_SQL),
@@ -33,6 +33,9 @@ CASES = [
     (payments.unmatched_payments, payments.UNMATCHED_PAYMENTS_SQL),
     (payments.payment_join_latest_name, payments.PAYMENT_JOIN_LATEST_NAME_SQL),
     (payments.payment_decode_quarantine, payments.PAYMENT_DECODE_QUARANTINE_SQL),
+    (payments.customer_spend_summary, payments.CUSTOMER_SPEND_SUMMARY_SQL),
+    (streams.meter_hourly_readings, meters.METER_HOURLY_READINGS_SQL),
+    (parcels.parcel_pickup_stays, parcels.PARCEL_PICKUP_STAYS_SQL),
     (parcels.unnest_statuses, parcels.UNNEST_STATUSES_SQL),
     (parcels.latest_status_by_parcel, parcels.LATEST_STATUS_BY_PARCEL_SQL),
     (parcels.distinct_statuses_by_parcel, parcels.DISTINCT_STATUSES_BY_PARCEL_SQL),

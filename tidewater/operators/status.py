@@ -319,3 +319,37 @@ class StatusFold:
             self.step(batch, b, prior_step=last)
             last = b
         return last
+
+
+def pickup_stays(messages: DataFrame) -> DataFrame:
+    """Every stay of a parcel at a pickup point: ``code, stay, start_time, end_time, minutes``.
+
+    A stay starts at a ``PDD`` status when none is open and ends at the next ``DOR``; the last two
+    columns are null while it is open.  Dates are UTC, ``YYYY-MM-DD HH:MM`` or ``YYYY-MM-DDTHH:MM:SS``;
+    entries with other or impossible dates do not count.  Repeated reports of a status and time are
+    merged before the shuffle, so a code is ordered over at most two entries for each instant.
+    """
+    date = F.col("date")
+    text = F.when(date.rlike(f"{MINUTE_DATE[:-1]}\\z"), F.concat(date, F.lit(":00Z"))).when(
+        date.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"), F.concat(date, F.lit("Z"))
+    )
+    entries = (
+        unnest_statuses(messages)
+        .where(F.col("code").isNotNull() & F.col("status").isin("PDD", "DOR"))
+        .withColumn("time", text.try_cast("timestamp"))
+        .where(F.col("time").isNotNull())
+        .groupBy("code", "status", "time")
+        .agg(F.min(F.struct("msg_id", "pos")).alias("first"))
+    )
+    in_order = Window.partitionBy("code").orderBy("time", "first")
+    # only changes matter: a PDD while a stay is open and a DOR while none is are left out
+    before = F.coalesce(F.lag("status").over(in_order), F.lit("DOR"))
+    changes = entries.withColumn("before", before).where(F.col("status") != F.col("before"))
+    stays = changes.withColumn("end_time", F.lead("time").over(in_order)).where(F.col("status") == "PDD")
+    return stays.select(
+        "code",
+        F.row_number().over(in_order).cast("int").alias("stay"),
+        F.col("time").alias("start_time"),
+        "end_time",
+        F.floor((F.unix_seconds("end_time") - F.unix_seconds("time")) / 60).alias("minutes"),
+    )

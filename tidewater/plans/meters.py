@@ -245,3 +245,9 @@ SELECT DISTINCT "offset" % 2 AS gid, {'id': CAST(3 AS BIGINT)} AS agg FROM meter
 MATERIALIZE_DECODED_READINGS_SQL = """
 SELECT count(*) AS records FROM meter_records
 """
+
+METER_HOURLY_READINGS_SQL = f"""
+WITH d AS (SELECT id, v, second FROM {_DECODED_WITH_TIME_SQL} WHERE second >= 0)
+SELECT id, to_timestamp(second // 3600 * 3600) AS hour, count(*), count(v), coalesce(sum(v), 0)::BIGINT, min(v), max(v)
+FROM d WHERE (second // 3600 + 1) * 3600 <= (SELECT max(second) FROM d) - 10 GROUP BY 1, 2
+"""

@@ -16,6 +16,7 @@ from tidewater.operators.status import (
     StatusFold,
     apply_status_batch,
     ever_delivered,
+    pickup_stays,
     status_as_of,
     status_history,
     status_problems,
@@ -213,3 +214,26 @@ SELECT code, coalesce(bool_or(dor), false) AS ever_dor, arg_max_null(date, batch
        count(DISTINCT batch_id) AS batches
 FROM ({PARCEL_STATUS_HISTORY_SQL}) WHERE code IS NOT NULL GROUP BY code
 """
+
+
+def parcel_pickup_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each parcel's stays at pickup points with their length; open stays show what still waits there."""
+    return pickup_stays(_messages(spark, data_dir))
+
+
+PARCEL_PICKUP_STAYS_SQL = r"""
+WITH e AS (
+  SELECT code, e.status AS status, msg_id, pos,
+         CASE WHEN regexp_full_match(e.date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}') THEN try_strptime(e.date, '%Y-%m-%d %H:%M')
+              WHEN regexp_full_match(e.date, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}') THEN try_strptime(e.date, '%Y-%m-%dT%H:%M:%S')
+         END AS t
+  FROM (SELECT msg_id, code, unnest(statuses) AS e, generate_subscripts(statuses, 1) AS pos FROM status_batches)
+),
+o AS (
+  SELECT code, status, t, row_number() OVER (PARTITION BY code ORDER BY t, m) AS i
+  FROM (SELECT code, status, t, min((msg_id, pos)) AS m FROM e WHERE code IS NOT NULL AND status IN ('PDD', 'DOR') AND t IS NOT NULL GROUP BY ALL)
+),
+starts AS (SELECT * FROM o WHERE status = 'PDD' AND NOT EXISTS (FROM o p WHERE p.code = o.code AND p.i = o.i - 1 AND p.status = 'PDD')),
+stays AS (SELECT s.code, s.i, s.t, (SELECT min((d.i, d.t)) FROM o d WHERE d.code = s.code AND d.i > s.i AND d.status = 'DOR') AS d FROM starts s)
+SELECT code, CAST(row_number() OVER (PARTITION BY code ORDER BY i) AS INTEGER), t, d[2], CAST(floor(epoch(d[2] - t) / 60) AS BIGINT) FROM stays
+"""

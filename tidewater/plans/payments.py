@@ -134,6 +134,33 @@ def payment_join_latest_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return pays.join(names, "key", "inner").select("partition", "offset", "key", "name", "total")
 
 
+def customer_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per registered key: current name, number of payments, those without a total, their sum and the latest one.
+
+    Payments are summed per key before they meet the names, so each counts once however often a
+    customer registered.  Keys without payments have zeros and no ``last_payment``.
+    """
+    zero = F.lit(0)
+    paid = (
+        _payments(spark, data_dir)
+        .where(F.col("key").isNotNull())
+        .groupBy("key")
+        .agg(
+            F.count(F.lit(1)).alias("payments"),
+            F.count_if(F.col("total").isNull()).alias("without_total"),
+            F.sum("total").alias("total_paid"),
+            F.max("timestamp").alias("last_payment"),
+        )
+    )
+    return latest_names(_registrations(spark, data_dir)).join(paid, "key", "left").select(
+        "key",
+        "name",
+        F.coalesce("payments", zero).alias("payments"),
+        F.coalesce("without_total", zero).alias("without_total"),
+        F.coalesce("total_paid", F.lit(0.0)).alias("total_paid"),
+        "last_payment",
+    )
+
 
 #: Decoded payments as a DuckDB subquery for the statements below.
 _PAYMENTS_SQL = r"""(
@@ -159,6 +186,17 @@ WITH n AS (
 SELECT p."partition", p."offset", p.key, n.name, p.total FROM {_PAYMENTS_SQL} p JOIN n ON p.key = n.key
 """
 
+CUSTOMER_SPEND_SUMMARY_SQL = f"""
+WITH n AS ({CUSTOMER_LATEST_NAME_SQL}),
+p AS (
+  SELECT decode(m.key) AS key, count(*) AS payments, max(m."timestamp") AS last_payment
+  FROM transaction_messages m WHERE m.key IS NOT NULL GROUP BY 1
+),
+t AS (SELECT key, count(*) FILTER (WHERE total IS NULL) AS without_total, sum(total) AS total_paid FROM {_PAYMENTS_SQL} GROUP BY key)
+SELECT n.key, n.name, coalesce(p.payments, 0), coalesce(t.without_total, 0), coalesce(t.total_paid, 0), p.last_payment
+FROM n LEFT JOIN p ON n.key = p.key LEFT JOIN t ON n.key = t.key
+"""
+
 CUSTOMER_PAYMENT_HISTORY_SQL = f"""
 WITH c AS (SELECT decode(key) AS key, decode(value) AS name FROM customer_messages),
 j AS (SELECT c.key, c.name, p.total FROM c JOIN {_PAYMENTS_SQL} p ON c.key = p.key)
