@@ -43,9 +43,17 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def encode_word(word: Column, ranks: dict[bytes, int]) -> Column:
-    """Ids of one non-empty word: neighbours are merged from the lowest rank up, the leftmost first, until no merge is left."""
-    table, none = _rank_map(ranks), F.array().cast("array<int>")
+def encode_words(words: Column, ranks: dict[bytes, int]) -> Column:
+    """Ids of each word of an array of non-empty words.
+
+    The rank map is bound once, since each mention of it would put another copy into the plan.
+    """
+    return _let(_rank_map(ranks), lambda table: F.transform(words, lambda word: _encode_word(word, table)))
+
+
+def _encode_word(word: Column, table: Column) -> Column:
+    """Ids of one word: neighbours are merged from the lowest rank up, the leftmost first, until no merge is left."""
+    none = F.array().cast("array<int>")
 
     def rank(token: Column) -> Column:
         return F.get(table, F.pmod(F.xxhash64(token), F.lit(BUCKETS)).cast("int"))[token]
@@ -120,7 +128,7 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
     ranks = read_ranks(ranks_path)
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     common = frequent_words(source.select("text"))
-    common = common.select("word", encode_word(F.col("word"), ranks).alias("ids")).toArrow().combine_chunks()
+    common = common.select("word", encode_words(F.array("word"), ranks)[0].alias("ids")).toArrow().combine_chunks()
     words = common.column("word").to_pylist()
     values, offsets = _flat(common.column("ids").combine_chunks()) if words else (np.zeros(0, np.int32), np.zeros(1, np.int64))
     known = docs.sparkSession.sparkContext.broadcast({word: k for k, word in enumerate(words)})
@@ -172,7 +180,7 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
                     yield pa.RecordBatch.from_arrays([docs_.slice(a, b - a), rows], names=["doc_id", "ids"])
 
     batches = source.mapInArrow(split, "words array<string>, docs array<long>, sizes array<int>, places array<int>")
-    coded = batches.select(F.transform("words", lambda w: encode_word(w, ranks)).alias("coded"), "docs", "sizes", "places")
+    coded = batches.select(encode_words(F.col("words"), ranks).alias("coded"), "docs", "sizes", "places")
     return coded.mapInArrow(assemble, "doc_id long, ids array<int>")
 
 
