@@ -122,6 +122,13 @@ def test_winnowing_keeps_the_rightmost_least_and_finds_shared_passages():
     assert fingerprints.winnow("").shape == (0, 2) and len(fingerprints.winnow("ab")) == 1
 
 
+def test_half_edited_short_texts_stay_alike():
+    for size in range(40, 201):
+        text, other = _text(200)[:size], _text(200)[:size]
+        edited = text[: size - size // 2] + other[: size // 2]
+        assert fingerprints.likeness(*map(fingerprints.winnow, (text, edited))) > 0, size
+
+
 def test_fingerprints_of_odd_texts(docs, texts):
     got = {r.doc_id: r for r in fingerprints.fingerprint(docs, ["text"], [("text", "text")]).collect()}
     assert set(got) == set(texts) and {r.text_text_likeness for r in got.values()} == {1.0}

@@ -13,10 +13,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tidewater.llm.text import mix, span_hashes
+from tidewater.llm.text import blocks, byte_view, mix, span_hashes
 
-GRAM = 32
-WINDOW = 97
+#: Both are small, so that passages of 15 characters are found, also in short texts.
+GRAM = 8
+WINDOW = 8
 
 
 def winnow(text: str, gram: int = GRAM, window: int = WINDOW) -> np.ndarray:
@@ -63,9 +64,11 @@ def fingerprint(docs: DataFrame, text_cols: Sequence[str], compare: Sequence[tup
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = [{c: winnow(v.as_py() or "") for c, v in zip(text_cols, row)} for row in zip(*batch.columns[len(kept) :])]
-            written = [pa.array([p[c].astype(">u4").tobytes().hex() for p in prints], pa.string()) for c in text_cols]
-            alike = [pa.array([likeness(p[a], p[b]) for p in prints], pa.float64()) for a, b in compare]
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *written, *alike], names=schema.names)
+            sizes = sum(byte_view(c)[1] for c in batch.columns[len(kept) :])
+            for part in (batch.slice(first, last - first) for first, last in blocks(sizes)):  # fingerprints are longer than their texts
+                prints = [{c: winnow(v.as_py() or "") for c, v in zip(text_cols, row)} for row in zip(*part.columns[len(kept) :])]
+                written = [pa.array([p[c].astype(">u4").tobytes().hex() for p in prints], pa.string()) for c in text_cols]
+                alike = [pa.array([likeness(p[a], p[b]) for p in prints], pa.float64()) for a, b in compare]
+                yield pa.RecordBatch.from_arrays([*part.columns[: len(kept)], *written, *alike], names=schema.names)
 
     return docs.select(*kept, *text_cols).mapInArrow(run, schema)
