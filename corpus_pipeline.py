@@ -27,10 +27,22 @@ def without_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return quality.score(docs, network, output="_score").where("_score >= 0.5").select(docs.columns)
 
 
+def without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """Keep one of several equal rows; whole rows are compared only where the id is null or repeated."""
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = Written(repeated, "repeated-ids").df
+    compared = docs.join(repeated, "doc_id", "left_semi").select(docs.columns).unionByName(docs.where("doc_id is null"))
+    single = docs.where("doc_id is not null").join(repeated, "doc_id", "left_anti").select(docs.columns)
+    return single.unionByName(compared.distinct())
+
+
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest id of every group of near-duplicates, and one of several equal rows.
+
+    Documents without an id are kept.
+    """
+    dropped = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
+    return without_repeated_rows(docs).join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tidewater.llm import byte_bpe, fingerprints, near_duplicates, packing, quality, token_counts, toxicity, vocabulary
 
 SCHEMA = "doc_id long, text string, component string, key int"
@@ -62,6 +63,16 @@ def test_near_duplicates_equal_brute_force(docs, texts, tile, monkeypatch):
     assert sorted(map(tuple, got)) == [(i, len(sets[i]), component[i], component[i] == i) for i in sorted(texts)]
 
 
+def test_near_duplicates_keep_rows_without_a_clear_id(spark):
+    a, b, c, d = (_text(80) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (2, a), (3, b), (3, b), (None, c), (None, c), (None, a), (4, a), (4, d), (5, None), (5, None)]
+    made = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = Counter((r.doc_id, r.component_id, r.kept) for r in near_duplicates.near_duplicates(made).collect())
+    assert got == {(1, 1, True): 2, (2, 1, False): 2, (3, 3, True): 2, (None, None, True): 3, (4, 4, True): 2, (5, 5, True): 2}
+    left = Counter(map(tuple, corpus_pipeline.without_near_duplicates(spark, made, "").collect()))
+    assert left == Counter(set(rows) - {(2, a)})
+
+
 def test_packing_places_every_token_once(docs, texts, vocabularies):
     tokenizer = Tokenizer.from_file(vocabularies[0])
     tokenizer.encode_special_tokens = True

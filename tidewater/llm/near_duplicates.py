@@ -167,14 +167,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     its distinct five-word shingles, or its whole sequence if it has fewer words.  Documents
     are linked from a similarity of 0.75, and a component is named by its smallest id; that
     document is ``kept``.  Null texts and texts without words have an empty set and stand
-    alone.  Ids must be unique and not null.
+    alone.  A row that is repeated has its result as often.  Rows whose id is null, or stands
+    for different sets, cannot be told apart by it: they stand alone too and are all ``kept``.
     """
-    drawn = Written(sketch_documents(docs, id_col, text_col), "sketches").df
-    filled = drawn.where("n_shingles > 0")
-    same = filled.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("_copies"))
-    classes = filled.join(same.where("_copies > 1").select("digest", F.col("doc_id").alias("_first")), "digest").select("doc_id", "_first")
+    drawn = Written(sketch_documents(docs, id_col, text_col).withColumn("_row", F.monotonically_increasing_id()), "sketches").df
+    content = F.xxhash64("digest", "n_shingles")
+    unclear = drawn.where("doc_id is not null").groupBy("doc_id").agg(F.min(content).alias("_a"), F.max(content).alias("_b")).where("_a <> _b")
+    unclear = Written(unclear.select("doc_id"), "unclear-ids").df
+    filled = drawn.where("n_shingles > 0 and doc_id is not null").join(unclear, "doc_id", "left_anti")
+    same = filled.groupBy("digest", "n_shingles").agg(
+        F.min("doc_id").alias("doc_id"), F.min_by("_row", "doc_id").alias("_row"), F.count("*").alias("_copies")
+    )
+    classes = filled.join(same.where("_copies > 1").select("digest", F.col("doc_id").alias("_first")), "digest").select("doc_id", "_first").distinct()
     members = (
-        filled.join(same.select("doc_id"), "doc_id", "left_semi")
+        filled.join(same.select("_row"), "_row", "left_semi")
         .select("doc_id", "n_shingles", "bytes", F.posexplode("keys").alias("_table", "key"))
         .withColumn("key", F.xxhash64("_table", "key"))
         .drop("_table")
@@ -195,10 +201,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     linked = connected_components(confirmed).df.withColumnRenamed("node", "_first")
 
     component = F.coalesce("component", "_first", "doc_id")
-    return (
-        drawn.select("doc_id", "n_shingles")
+    named = (
+        drawn.where("doc_id is not null")
+        .select("doc_id", "n_shingles")
         .join(classes, "doc_id", "left")
         .withColumn("_first", F.coalesce("_first", "doc_id"))
         .join(linked, "_first", "left")
         .select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
     )
+    nameless = drawn.where("doc_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(True).alias("kept"))
+    return named.unionByName(nameless)
