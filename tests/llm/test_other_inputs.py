@@ -49,6 +49,16 @@ def test_archives_give_back_every_page(spark):
     assert not got
 
 
+def test_pages_of_common_length_are_split_and_read_back(spark):
+    pages = {i: f"<p>{i}</p>" * (i * 200) for i in range(10, 20)}  # 16 to 38 thousand bytes
+    path = work_dir(spark, "test-archives")
+    warc.write_archives(spark.createDataFrame([(i, "", h) for i, h in pages.items()], "page_id long, url string, html string"), path)
+    files = spark.read.format("binaryFile").load(path).collect()
+    kinds = [(h["warc-type"], len(block)) for f in files for h, block in warc.parse_records(bytes(f.content))]
+    assert sum(kind == "continuation" for kind, _ in kinds) >= len(pages) and max(size for _, size in kinds) <= warc.SEGMENT
+    assert {r.record_id: r.payload.decode() for r in warc.read_archives(spark, path).collect()} == {f"<urn:page:{i}>": h for i, h in pages.items()}
+
+
 def test_missing_segment_is_an_error(spark, tmp_path):
     whole = list(warc._records("<urn:page:1>", "", b"x" * (2 * warc.SEGMENT), "", None))
     assert len(whole) == 3

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Bytes of a record's block, at most; what is longer continues in further records.
-SEGMENT = 1 << 18
+SEGMENT = 1 << 13
 #: Records of an archive file, at most.  With ``SEGMENT`` this bounds what a reading task holds.
-RECORDS_PER_FILE = 2000
+RECORDS_PER_FILE = 1 << 14
 #: Payloads of fewer bytes are always written in full.
 LEAST_REVISIT = 100
 #: Bytes of a transfer chunk.
