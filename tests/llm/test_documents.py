@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tidewater.llm import byte_bpe, fingerprints, near_duplicates, packing, quality, token_counts, toxicity, vocabulary
+from tidewater.llm import byte_bpe, fingerprints, near_duplicates, packing, quality, token_counts, toxicity, vocabulary, words
 
 SCHEMA = "doc_id long, text string, component string, key int"
 DRAW = random.Random(5)
@@ -102,9 +102,26 @@ def test_fullest_is_the_best_sum():
 
 def test_byte_bpe_equals_the_library_and_decodes_back(docs, texts, vocabularies):
     encode = vocabulary.encoder(vocabulary.read_ranks(vocabularies[1]))
-    short = docs.where("text is null or length(text) < 5000")
-    got = {r.doc_id: (r.ids, bytes(r.decoded)) for r in byte_bpe.decode(byte_bpe.encode(short, vocabularies[1]), vocabularies[1]).collect()}
-    assert got == {i: (encode(t or "").tolist(), (t or "").encode()) for i, t in texts.items() if len(t or "") < 5000}
+    rows = byte_bpe.decode(byte_bpe.encode(docs, vocabularies[1]), vocabularies[1]).collect()
+    got = {r.doc_id: (np.frombuffer(r.ids, "<u4").tolist(), bytes(r.decoded)) for r in rows}
+    assert got == {i: (encode(t or "").tolist(), (t or "").encode()) for i, t in texts.items()}
+
+
+def test_very_long_words_are_merged_in_few_steps(spark, vocabularies):
+    encode = vocabulary.encoder(vocabulary.read_ranks(vocabularies[1]))
+    made = ["x" * 100_000, "ab" * 20_000 + "a", "=" * 77, *("".join(DRAW.choices("abcdehinorst", k=n)) for n in (65, 66, 300, 2000)), "\U0001f600" * 30]
+    df = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    got = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in byte_bpe.encode(df, vocabularies[1]).collect()}
+    assert got == {i: encode(t).tolist() for i, t in enumerate(made)}
+
+
+def test_word_ids_equal_the_library_for_any_signs(vocabularies):
+    tokenizer, encode, draw = Tokenizer.from_file(vocabularies[0]), words.word_encoder(vocabularies[0]), random.Random(8)
+    tokenizer.encode_special_tokens = True
+    kinds = [range(32, 127), range(128, 592), range(592, 0x3000), range(0x3000, 0xD7FF), range(0xE000, 0x1FFFF), [0, 9, 10, 13, 28, 32, 39, 133, 160, 0x300, 0x301, 0x345, 0x3A3, 0x2003]]
+    for _ in range(20_000):
+        text = "".join(chr(draw.choice(draw.choice(kinds))) for _ in range(draw.randint(1, 12)))
+        assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
 
 
 def test_line_tokens_add_up_to_the_whole(docs, texts, vocabularies):

@@ -2,43 +2,54 @@
 
 Spark's higher-order functions fold the ranked merges over the bytes of a word, looking ranks
 up in a literal map.  That is costly per word, so each word is worked out as seldom as
-possible: the most frequent words of the corpus once for all, other words once for every batch of
-documents that holds them.  Documents themselves are never shuffled.
+possible: frequent words once for all, other words once for every batch of documents that
+holds them.  Documents themselves are never shuffled.
 """
 
 from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.vocabulary import SPLIT_PATTERN, read_ranks
 
-#: Most frequent words that are encoded beforehand and sent to every task, at most.
-FREQUENT = 1 << 18
-#: Bytes of text whose words are encoded together.
-BATCH_BYTES = 1 << 23
+#: Documents (expected number) whose words are counted to find frequent ones.
+SAMPLE = 20_000
+#: Frequent words that are encoded beforehand and sent to every task, at most, and their characters, at most.
+FREQUENT, FREQUENT_LENGTH = 1 << 18, 64
+#: Characters of text whose words are encoded together.
+BATCH_CHARS = 1 << 23
 #: Parts of the literal rank map.  Spark searches a map from end to end, so it is kept as an array of small maps.
-BUCKETS = 1 << 16
+BUCKETS = 131_071
+#: Ids and places are packed into one long, so that the least one names the lowest rank and its first place.
+PLACES = 1 << 32
+#: Words of more bytes are merged at all places of the lowest rank at once.
+LONG = 64
 
 
 def _rank_map(ranks: dict[bytes, int]) -> Column:
-    """The ranks as a literal array of maps; a token's map is found by its hash, and bytes are written as Latin-1."""
-    buckets: list[dict[str, int]] = [{} for _ in range(BUCKETS)]
+    """For every pair of tokens that make up a third: the third's id times ``PLACES``, in a literal array of maps.
+
+    The key is ``first * 65536 + second``, and its remainder by ``BUCKETS`` names the map.
+    """
+    buckets: list[dict[int, int]] = [{} for _ in range(BUCKETS)]
     for token, rank in ranks.items():
-        text = token.decode("latin-1")
-        buckets[xxhash.xxh64_intdigest(text.encode(), seed=42) % BUCKETS][text] = rank
-    return F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>")
+        for cut in range(1, len(token)):
+            first, second = ranks.get(token[:cut]), ranks.get(token[cut:])
+            if first is not None and second is not None:
+                key = first << 16 | second
+                buckets[key % BUCKETS][key] = rank * PLACES
+    return F.from_json(F.lit(json.dumps(buckets)), "array<map<string,long>>").cast("array<map<long,long>>")
 
 
-def _let(value: Column, body) -> Column:
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` worked out once."""
     return F.transform(F.array(value), body)[0]
 
@@ -48,44 +59,58 @@ def encode_words(words: Column, ranks: dict[bytes, int]) -> Column:
 
     The rank map is bound once, since each mention of it would put another copy into the plan.
     """
-    return _let(_rank_map(ranks), lambda table: F.transform(words, lambda word: _encode_word(word, table)))
+    if max(ranks.values()) >= 1 << 16:
+        raise ValueError("ids must be below 65536")
+    letters = F.from_json(F.lit(json.dumps([ranks[bytes([b])] for b in range(256)])), "array<long>")
+    return _let(_rank_map(ranks), lambda table: _let(letters, lambda ids: F.transform(words, lambda word: _encode_word(word, table, ids))))
 
 
-def _encode_word(word: Column, table: Column) -> Column:
+def _encode_word(word: Column, table: Column, letters: Column) -> Column:
     """Ids of one word: neighbours are merged from the lowest rank up, the leftmost first, until no merge is left."""
-    none = F.array().cast("array<int>")
 
-    def rank(token: Column) -> Column:
-        return F.get(table, F.pmod(F.xxhash64(token), F.lit(BUCKETS)).cast("int"))[token]
+    def ranked(parts: Column) -> Column:
+        """For every part and its right neighbour: the id of both together and the place."""
+
+        def pair(part: Column, place: Column) -> Column:
+            key = part * 65536 + F.get(parts, place + 1)
+            return F.get(table, key % BUCKETS)[key] + place
+
+        return F.transform(parts, pair)
+
+    def without_gaps(parts: Column) -> Column:
+        return F.filter(parts, lambda part: part.isNotNull())
 
-    def start(parts: Column) -> Column:
-        pairs = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda i: rank(F.concat(F.get(parts, i - 1), F.get(parts, i))))
-        return F.struct(parts.alias("parts"), F.when(F.size(parts) > 1, pairs).otherwise(none).alias("pairs"))
+    def first_place(parts: Column, _: Column) -> Column:
+        def merge(least: Column) -> Column:
+            joined, at = F.shiftright(least, 32), least % PLACES
+            return without_gaps(F.transform(parts, lambda part, i: F.when(i == at, joined).when(i != at + 1, part)))
 
-    def step(state: Column, _: Column) -> Column:
-        parts, pairs = state["parts"], state["pairs"]
+        return _let(F.array_min(ranked(parts)), lambda least: F.when(least.isNull(), parts).otherwise(merge(least)))
 
-        def merge(k: Column) -> Column:
-            def put(joined: Column) -> Column:
-                left = F.when(k > 1, F.array(rank(F.concat(F.get(parts, k - 2), joined)))).otherwise(none)
-                right = F.when(k + 1 < F.size(parts), F.array(rank(F.concat(joined, F.get(parts, k + 1))))).otherwise(none)
-                before = F.slice(pairs, 1, F.greatest(k - 2, F.lit(0)))
-                return F.struct(
-                    F.concat(F.slice(parts, 1, k - 1), F.array(joined), F.slice(parts, k + 2, F.size(parts))).alias("parts"),
-                    F.concat(before, left, right, F.slice(pairs, k + 2, F.size(parts))).alias("pairs"),
-                )
+    def all_places(state: Column, _: Column) -> Column:
+        parts = state["parts"]
 
-            return _let(F.concat(F.get(parts, k - 1), F.get(parts, k)), put)
+        def merge(pairs: Column) -> Column:
+            joined = F.shiftright(F.array_min(pairs), 32)
 
-        least = F.array_position(pairs, F.array_min(pairs)).cast("int")
-        return _let(least, lambda k: F.when(k.isNull(), state).otherwise(merge(k)))
+            def put(id_: Column) -> Column:
+                marks = F.array_join(F.transform(pairs, lambda p: F.when(F.shiftright(p, 32) == id_, "1").otherwise("0")), "")
+                chosen = F.split(F.replace(marks, F.lit("11"), F.lit("10")), "")  # of overlapping pairs the left one is merged
+                put_in = lambda c: F.transform(parts, lambda part, i: F.when(F.get(c, i) == "1", id_).when(~F.coalesce(F.get(c, i - 1) == "1", F.lit(False)), part))
+                return F.struct(without_gaps(_let(chosen, put_in)).alias("parts"), id_.isNull().alias("done"))
 
-    def fold(text: Column) -> Column:
-        merges = F.sequence(F.lit(1), F.length(text))
-        merged = F.aggregate(merges, _let(F.split(text, ""), start), step, lambda state: F.transform(state["parts"], rank))
-        return F.when(rank(text).isNotNull(), F.array(rank(text))).otherwise(merged)
+            return _let(joined, put)
 
-    return _let(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), fold)
+        return F.when(state["done"], state).otherwise(_let(ranked(parts), merge))
+
+    def fold(parts: Column) -> Column:
+        merges = F.sequence(F.lit(1), F.size(parts))
+        start = F.struct(parts.alias("parts"), F.lit(False).alias("done"))
+        whole = F.aggregate(merges, start, all_places, lambda state: state["parts"])
+        return F.when(F.size(parts) > LONG, whole).otherwise(F.aggregate(merges, parts, first_place)).cast("array<int>")
+
+    signs = F.split(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), "")
+    return _let(F.transform(signs, lambda sign: F.get(letters, F.ascii(sign))), fold)
 
 
 def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -95,35 +120,28 @@ def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def frequent_words(texts: DataFrame, most: int = FREQUENT) -> DataFrame:
-    """``word`` for at most ``most`` words, those with the highest counts over all of ``text``."""
+    """``word`` for at most ``most`` words that are frequent in a sample of the texts.
+
+    Which words these are changes the time that encoding takes, not its result.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, seen = regex.compile(SPLIT_PATTERN).findall, Counter()
+        split = regex.compile(SPLIT_PATTERN).findall
         for batch in batches:
+            seen = Counter()
             for text in batch.column(0):
-                seen.update(split(text.as_py() or ""))
-                if len(seen) > most:
-                    yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], names=["word", "n"])
-                    seen = Counter()
-        yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], names=["word", "n"])
-
-    counts = texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    # counts are rounded down to two digits in base 2, so their histogram has a bounded number of rows
-    level = F.floor(F.log2("n") * 16)
-    counts = counts.withColumn("level", level).persist()
-    total, floor = 0, None
-    for row in counts.groupBy("level").count().orderBy(F.desc("level")).collect():
-        total += row["count"]
-        if total > most:
-            break
-        floor = row["level"]
-    return counts.where(F.lit(False) if floor is None else F.col("level") >= floor).select("word")
+                seen.update(w for w in split(text.as_py() or "") if len(w) <= FREQUENT_LENGTH)
+            yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], names=["word", "n"])
+
+    sample = texts.sample(min(1.0, SAMPLE / max(1, texts.count())), seed=1)
+    counts = sample.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return counts.orderBy(F.desc("n"), "word").limit(most).select("word")
 
 
 def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``ids`` (array of ints) of every whole text, as the tiktoken library would encode it without special tokens.
+    """``doc_id`` and ``ids`` (little-endian 32-bit integers) of every whole text, as the tiktoken library would encode it without special tokens.
 
-    Null and empty texts have no ids.  The time for one word grows with the square of its length.
+    Null and empty texts have no ids.  Every row has its result, repeated ids included.
     """
     ranks = read_ranks(ranks_path)
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
@@ -157,7 +175,7 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
                 sizes.append(len(place))
                 places.append(np.array(place, np.int32))
                 held += len(text)
-                if held > BATCH_BYTES:
+                if held > BATCH_CHARS:
                     yield row()
                     others, ids, sizes, places, held = Others(), [], [], [], 0
         yield row()
@@ -176,12 +194,13 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
                     length = offsets[place + 1] - offsets[place]
                     ends_ = np.concatenate([[0], np.cumsum(length)])
                     tokens = values[np.repeat(offsets[place] - ends_[:-1], length) + np.arange(ends_[-1])]
-                    rows = pa.ListArray.from_arrays(pa.array(ends_[first[a : b + 1] - first[a]], pa.int32()), pa.array(tokens, pa.int32()))
+                    edges = (4 * ends_[first[a : b + 1] - first[a]]).astype(np.int32)
+                    rows = pa.Array.from_buffers(pa.binary(), b - a, [None, pa.py_buffer(edges), pa.py_buffer(tokens.astype("<i4"))])
                     yield pa.RecordBatch.from_arrays([docs_.slice(a, b - a), rows], names=["doc_id", "ids"])
 
     batches = source.mapInArrow(split, "words array<string>, docs array<long>, sizes array<int>, places array<int>")
     coded = batches.select(encode_words(F.col("words"), ranks).alias("coded"), "docs", "sizes", "places")
-    return coded.mapInArrow(assemble, "doc_id long, ids array<int>")
+    return coded.mapInArrow(assemble, "doc_id long, ids binary")
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -190,7 +209,7 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = {rank: token for token, rank in read_ranks(ranks_path).items()}.__getitem__
         for batch in batches:
-            texts = [b"".join(map(tokens, ids.values.to_pylist())) if ids.is_valid else b"" for ids in batch.column(1)]
+            texts = [b"".join(map(tokens, np.frombuffer(ids.as_py() or b"", "<u4").tolist())) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=["doc_id", "ids", "decoded"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
+    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, decoded binary")

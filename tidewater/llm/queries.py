@@ -6,14 +6,13 @@ Each job applies one operator of this package with its production parameters to
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from hashlib import sha256
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import byte_bpe, nearest, near_duplicates, packing, quality, token_counts, toxicity, warc
+from tidewater.llm import (
+    byte_bpe, clustering, near_duplicates, nearest, packing, quality, token_counts, token_files, toxicity, warc, whitening,
+)
 from tidewater.session import work_dir
 from tidewater.sources.tables import read_table
 
@@ -49,17 +48,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, and digests of its ids and of the bytes decoded from them."""
     ranks = _vocabulary(BYTE_RANKS)
-
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [v.values.to_numpy().astype("<u4").tobytes() for v in batch.column(1)]
-            columns = [len(i) // 4 for i in ids], [sha256(i).hexdigest() for i in ids], [sha256(t.as_py()).hexdigest() for t in batch.column(2)]
-            kinds = pa.int64(), pa.string(), pa.string()
-            names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, t) for c, t in zip(columns, kinds))], names=names)
-
     decoded = byte_bpe.decode(byte_bpe.encode(read_table(spark, data_dir, "documents"), ranks), ranks)
-    return decoded.mapInArrow(digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    n_tokens = (F.octet_length("ids") / 4).cast("long")
+    return decoded.select("doc_id", n_tokens.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +86,27 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     network = quality.train(docs, read_table(spark, data_dir, "labels").where(~held_out))
     scored = quality.score(docs.select("doc_id", "text"), network)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster of forty after five rounds, its distance to the centroid and how tight the clusters are."""
+    return clustering.cluster(nearest.whole_vectors(read_table(spark, data_dir, "embeddings")))
+
+
+#: Whitened values do not depend on the scale; it sets how finely entries are told apart.
+WHITENING_SCALE, WHITENING_SHIFT = 1024, 100_000
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight whitened components of every vector, with their share of all variance."""
+    vectors = nearest.whole_vectors(read_table(spark, data_dir, "embeddings"), WHITENING_SCALE)
+    return whitening.whiten(vectors.withColumn("vector", F.transform("vector", lambda x: x + WHITENING_SHIFT)))
+
+
+def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents to files of bit planes and report what a reader finds there."""
+    path = work_dir(spark, "token-files")
+    token_files.write_token_files(read_table(spark, data_dir, "documents"), path, _vocabulary(WORD_TOKENIZER))
+    ids = token_files.read_token_files(spark, path)
+    n_tokens = (F.octet_length("ids") / 4).cast("long")
+    return ids.select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import unicodedata
 from array import array
 from collections.abc import Callable
 
@@ -16,6 +15,9 @@ from tokenizers import Tokenizer
 REMEMBERED = 1 << 19
 #: Marks the end of a word while merging.
 END = "\0"
+#: ASCII but for the end mark, and the letters of Latin-1: all versions of Unicode compose, lower-case and part these alike.
+PLAIN = regex.compile("[\x01-\x7fÀ-ÖØ-öø-ÿ]*")
+
 
 def _alphabet() -> dict[str, int]:
     """The characters that byte-level vocabularies write bytes with: visible Latin-1 signs as they are, the rest from 256 on."""
@@ -24,20 +26,12 @@ def _alphabet() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
 
 
-def _normal(word: str) -> str:
-    """Composed and lower-cased sign by sign, so that a sigma does not depend on its place."""
-    if word.isascii():
-        return word.lower()
-    word = unicodedata.normalize("NFC", word)
-    return "".join(map(str.lower, word)) if "\u03a3" in word else word.lower()
-
-
 class WordIds(dict):
     """Words and their ids as little-endian 32-bit integers, worked out when first asked for.
 
-    Words are composed (NFC) and lower-cased, then parted by the tokenizer file's own pattern;
-    its merges are run by tiktoken, which gives the same ids much faster.  The tokenizers library
-    itself encodes the rare words that hold the sign used as end mark.
+    Of ``PLAIN`` words tiktoken runs the merges, which gives the same ids as the tokenizers library
+    much faster.  That library itself encodes all others, since its tables decide how their signs
+    are composed, lower-cased and parted.
     """
 
     def __init__(self, path: str):
@@ -55,10 +49,10 @@ class WordIds(dict):
         self.parts = regex.compile(described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
 
     def __missing__(self, word: str) -> bytes:
-        if END in word:
+        if not PLAIN.fullmatch(word):
             found = self.tokenizer.encode(word, add_special_tokens=False).ids
         else:
-            pieces = self.parts(_normal(word))
+            pieces = self.parts(word.lower())
             found = self.merge(END.join(pieces) + END) if pieces else ()
         self[word] = ids = array("I", found).tobytes()
         return ids
@@ -67,8 +61,8 @@ class WordIds(dict):
 def word_encoder(path: str) -> Callable[[str], np.ndarray]:
     """A function that gives the token ids of whole texts by the tokenizer file at ``path``, without special tokens.
 
-    Words never reach over white space, so each distinct word between blanks is encoded once
-    and remembered for as long as the function lives.
+    Special tokens' names in a text are ordinary text.  Words never reach over white space, so each
+    distinct word between blanks is encoded once and remembered for as long as the function lives.
     """
     known = WordIds(path)
 
