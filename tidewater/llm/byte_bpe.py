@@ -135,13 +135,19 @@ def frequent_words(texts: DataFrame, most: int = FREQUENT) -> DataFrame:
 
     sample = texts.sample(min(1.0, SAMPLE / max(1, texts.count())), seed=1)
     counts = sample.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return counts.orderBy(F.desc("n"), "word").limit(most).select("word")
+    return counts.orderBy(F.desc("n"), "word").limit(most).select("word").repartition(64)  # else one task encodes them all
 
 
-def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+ENCODED = "doc_id long, ids binary"
+DECODED = f"{ENCODED}, decoded binary"
+
+
+def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian 32-bit integers) of every whole text, as the tiktoken library would encode it without special tokens.
 
-    Null and empty texts have no ids.  Every row has its result, repeated ids included.
+    Null and empty texts have no ids.  Every row has its result, repeated ids included.  With
+    ``decoded`` the result is that of :func:`decode`, made in the same Python process, which
+    saves an executor the memory of another one for every task.
     """
     ranks = read_ranks(ranks_path)
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
@@ -200,16 +206,18 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
 
     batches = source.mapInArrow(split, "words array<string>, docs array<long>, sizes array<int>, places array<int>")
     coded = batches.select(encode_words(F.col("words"), ranks).alias("coded"), "docs", "sizes", "places")
-    return coded.mapInArrow(assemble, "doc_id long, ids binary")
+    if decoded:
+        return coded.mapInArrow(lambda batches: _decoded(assemble(batches), ranks_path), DECODED)
+    return coded.mapInArrow(assemble, ENCODED)
 
 
-def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """``encoded`` (``doc_id``, ``ids``) with ``decoded``: the bytes of all its tokens in order.  Null ids decode to no bytes."""
+def _decoded(batches: Iterator[pa.RecordBatch], ranks_path: str) -> Iterator[pa.RecordBatch]:
+    tokens = {rank: token for token, rank in read_ranks(ranks_path).items()}.__getitem__
+    for batch in batches:
+        texts = [b"".join(map(tokens, np.frombuffer(ids.as_py() or b"", "<u4").tolist())) for ids in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=["doc_id", "ids", "decoded"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in read_ranks(ranks_path).items()}.__getitem__
-        for batch in batches:
-            texts = [b"".join(map(tokens, np.frombuffer(ids.as_py() or b"", "<u4").tolist())) for ids in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=["doc_id", "ids", "decoded"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, decoded binary")
+def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
+    """``encoded`` (``doc_id``, ``ids``) with ``decoded``: the bytes of all its tokens in order.  Null ids decode to no bytes."""
+    return encoded.select("doc_id", "ids").mapInArrow(lambda batches: _decoded(batches, ranks_path), DECODED)

@@ -47,8 +47,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, and digests of its ids and of the bytes decoded from them."""
-    ranks = _vocabulary(BYTE_RANKS)
-    decoded = byte_bpe.decode(byte_bpe.encode(read_table(spark, data_dir, "documents"), ranks), ranks)
+    decoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), _vocabulary(BYTE_RANKS), decoded=True)
     n_tokens = (F.octet_length("ids") / 4).cast("long")
     return decoded.select("doc_id", n_tokens.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
