@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import rows, tuples
 from tidewater.operators.aggregates import FoldAggregate, collect_by_key, latest_by_key
+from tidewater.operators.chunks import gather_chunks
 from tidewater.plans.meters import _constant_fold, sum_count_fold
 
 
@@ -56,3 +57,26 @@ def test_latest_by_key_orders_nulls_lowest_and_keeps_null_values(spark):
     )
     got = rows(latest_by_key(df, ["k"], ["d", "o"], ["val", "d"]))
     assert got == tuples([("k", None, "2022-01-01"), ("m", "n2", None)])
+
+
+def test_only_buffers_are_shuffled(spark):
+    rows = spark.range(0, 40_000, 1, 4).select((F.col("id") % 3).alias("k"), F.col("id").alias("v"))
+    folded = sum_count_fold().apply(rows, ["k"], "v", "b")
+    gathered = gather_chunks(rows, ["k"], "v", chunk_rows=10_000).select("k", F.size("v").alias("n"))
+    assert gathered.count() == 12 and gathered.agg(F.sum("n")).first()[0] == 40_000
+    assert "Exchange" not in gathered._jdf.queryExecution().toString()
+    plan = folded._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("MapInArrow")  # read from the result down
+    assert rows_of(folded) == {k: (sum(range(k, 40_000, 3)), len(range(k, 40_000, 3))) for k in range(3)}
+
+
+def rows_of(folded):
+    return {r.k: tuple(r.b) for r in folded.collect()}
+
+
+def test_gathered_chunks_keep_nulls_order_and_nested_values(spark):
+    data = [("a", 1, (1, [2])), (None, 1, None), ("a", 1, (3, None)), (None, 1, (5, [])), ("a", None, None)]
+    df = spark.createDataFrame(data, "k string, l int, x struct<a:int,b:array<int>>").coalesce(1)
+    got = {(r.k, r.l): [v and (v.a, v.b) for v in r.x] for r in gather_chunks(df, ["k", "l"], "x").collect()}
+    assert got == {("a", 1): [(1, [2]), (3, None)], (None, 1): [None, (5, [])], ("a", None): [None]}
+    assert gather_chunks(df.where("l = 9"), ["k"], "x").count() == 0

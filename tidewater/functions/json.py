@@ -14,11 +14,16 @@ from pyspark.sql import functions as F
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
+#: Setting under which an object may repeat a member.
+LAST_OF_REPEATED = "spark.sql.variant.allowDuplicateKeys"
+
+
 def json_object(text: Column) -> Column:
     """The text as a variant when it is exactly one JSON object, else null.
 
     Invalid or truncated text, arrays, scalars, several objects in a row and text with
-    trailing content after the closing brace give null.
+    trailing content after the closing brace give null.  Of a repeated member the last one
+    counts, if the session says so (:data:`LAST_OF_REPEATED`); else such an object gives null.
     """
     return _only_object(text, _parsed(text))
 
@@ -36,12 +41,14 @@ def _only_object(text: Column, parsed: Column) -> Column:
 def with_json_object(df: DataFrame, text: Column, alias: str) -> DataFrame:
     """Add column ``alias`` = :func:`json_object` of ``text``, parsed once per row.
 
-    The parse runs inside a one-row generator: the optimizer can neither copy
-    it into each later filter and projection that reads ``alias`` nor push
-    those filters beneath it, so every row is parsed exactly once.
+    The parse and the check run inside one-row generators: the optimizer can neither copy
+    them into each later filter and projection that reads ``alias`` nor push those filters
+    beneath them, so every row is parsed exactly once.  Of a repeated member the last one
+    counts; the setting for this is turned on in the session, as it is read when the query runs.
     """
+    df.sparkSession.conf.set(LAST_OF_REPEATED, "true")
     parsed = df.select("*", F.inline(F.array(F.struct(_parsed(text).alias("_parsed")))))
-    return parsed.withColumn(alias, _only_object(text, F.col("_parsed"))).drop("_parsed")
+    return parsed.select("*", F.inline(F.array(F.struct(_only_object(text, F.col("_parsed")).alias(alias))))).drop("_parsed")
 
 
 def _member_type(obj: Column, path: str) -> Column:

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators.chunks import gather_chunks
+
 
 def collect_by_key(df: DataFrame, keys: list[str], cols: dict[str, str]) -> DataFrame:
     """One list per output column per key: ``cols`` maps output name to input column.
@@ -46,12 +48,11 @@ class FoldAggregate:
     * ``merge(buffer, buffer)`` - combine two partial buffers;
     * ``finish(buffer)`` - turn the final buffer into the result.
 
-    Rows are folded with ``update`` per key *within each input partition*, so
-    a partial buffer never covers more than one partition's rows, and the
-    partial buffers of a key (at most one per partition) are then combined with
-    ``merge``.  For a sound fold ``initial`` is an identity of ``merge`` and
-    ``merge`` is associative and commutative; the result then does not depend
-    on how rows are split between partitions.
+    Rows are folded with ``update`` in chunks of their input partition, and the partition's
+    buffers with ``merge``, before anything is shuffled; then the buffers of a key are merged.
+    What is shuffled so grows with keys times partitions, not with rows.  For a sound fold
+    ``initial`` is an identity of ``merge`` and ``merge`` is associative and commutative; the
+    result then does not depend on how rows are split.
     """
 
     initial: Column
@@ -61,15 +62,15 @@ class FoldAggregate:
 
     def apply(self, df: DataFrame, keys: list[str], value: Column | str, alias: str) -> DataFrame:
         value_col = F.col(value) if isinstance(value, str) else value
-        # Wrap each value in a struct so null inputs still reach ``update``.
-        partial = (
-            df.select(*keys, F.spark_partition_id().alias("_part"), F.struct(value_col.alias("x")).alias("_row"))
-            .groupBy(*keys, "_part")
-            .agg(F.aggregate(F.collect_list("_row"), self.initial, lambda b, r: self.update(b, r["x"])).alias("_buf"))
-        )
-        return partial.groupBy(*keys).agg(
-            F.aggregate(F.collect_list("_buf"), self.initial, self.merge, self.finish).alias(alias)
-        )
+        named = [F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)]
+        inner = [f"_key{i}" for i in range(len(keys))]
+
+        def folded(rows: DataFrame, step: Callable[[Column, Column], Column]) -> DataFrame:
+            return gather_chunks(rows, inner, "_x").select(*inner, F.aggregate("_x", self.initial, step).alias("_x"))
+
+        buffers = folded(folded(df.select(*named, value_col.alias("_x")), self.update), self.merge)
+        merged = buffers.groupBy(*inner).agg(F.aggregate(F.collect_list("_x"), self.initial, self.merge, self.finish).alias(alias))
+        return merged.select(*[F.col(i).alias(k) for i, k in zip(inner, keys)], alias)
 
 
 def quantiles(col: str, probabilities: list[float], accuracy: int = 10_000) -> Column:

@@ -38,7 +38,7 @@ PICKUP = "PDD"
 #: Status that marks a parcel as delivered.
 DELIVERED = "DOR"
 #: Dates the fold expects: ``YYYY-MM-DD HH:MM``.
-MINUTE_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$"
+MINUTE_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}\z"
 
 STATE_SCHEMA = T.StructType(
     [
@@ -119,6 +119,27 @@ def apply_status_batch(batch: DataFrame, state: DataFrame) -> tuple[DataFrame, D
     return created, carried
 
 
+def status_changes(batch: DataFrame, state: DataFrame) -> DataFrame:
+    """What one batch of messages does to ``state``: the next rows of the codes it names, with ``change``.
+
+    ``change`` is "insert", "update", "delete" (the other columns are null then) or "same" for a row
+    that is written again unchanged.  Rows of a null code are inserted by every batch anew.  Only
+    the batch's codes are looked up in ``state``.
+    """
+    named = batch.select("code").where(F.col("code").isNotNull()).distinct()
+    before = state.join(named, "code", "left_semi")
+    created, _ = apply_status_batch(batch, before)
+    row = F.struct(*STATE_COLUMNS[1:])
+    both = before.select("code", row.alias("_old")).join(created.select("code", row.alias("_new")), "code", "full")
+    change = (
+        F.when(F.col("_new").isNull(), "delete")
+        .when(F.col("_old").isNull(), "insert")
+        .when(F.col("_old").eqNullSafe(F.col("_new")), "same")
+        .otherwise("update")
+    )
+    return both.select("code", *[F.col(f"_new.{c}").alias(c) for c in STATE_COLUMNS[1:]], change.alias("change"))
+
+
 def status_history(messages: DataFrame, through: int | None = None, with_deletions: bool = False) -> DataFrame:
     """Every state row the fold creates, per ``batch_id``, computed in one pass.
 
@@ -230,21 +251,23 @@ def status_problems(messages: DataFrame) -> DataFrame:
 
 
 class StatusFold:
-    """Applies status batches strictly in order, writing the state after each one.
+    """Applies status batches strictly in order and keeps the state as a log of changes.
 
     Layout under ``state_dir``::
 
         input/batch_id=<b>/   messages, laid out by batch once per run
-        state/step=<n>/       the state after step n; ``new`` marks the rows step n created
-        commits/<n>           marker written once step n's state is complete
-
-    Each step reads only the previous committed step's state and writes to its
-    own folder, so a state being read is never overwritten.  A step whose
-    marker is missing is redone from scratch on restart, and redoing a step
-    gives the same state, which makes the fold safe to resume and to retry.
+        changes/step=<n>/     the rows of the codes that step n named, with the kind of ``change``
+        snapshots/step=<n>/   the whole state after step n, for some steps
+        commits/<n>           marker written once step n's changes are complete
+
+    A step writes only the codes of its batch.  Its prior state is the last snapshot and the
+    changes since.  A new snapshot is written when these have grown to the size of the last one,
+    so that all snapshots together take no more than a small multiple of the changes.  A step
+    whose marker is missing is redone from scratch on restart, and redoing a step gives the same
+    changes, which makes the fold safe to resume and to retry.
     """
 
-    _STORED = T.StructType([*STATE_SCHEMA.fields, T.StructField("new", T.BooleanType())])
+    _STORED = T.StructType([*STATE_SCHEMA.fields, T.StructField("change", T.StringType())])
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
@@ -254,28 +277,56 @@ class StatusFold:
     def committed_steps(self) -> list[int]:
         return sorted(int(n) for n in fs.list_names(self.spark, f"{self.root}/commits") if n.isdigit())
 
-    def _state_path(self, step: int) -> str:
-        return f"{self.root}/state/step={step}"
+    def _path(self, kind: str, step: int) -> str:
+        return f"{self.root}/{kind}/step={step}"
 
-    def _stored(self, steps: list[int]) -> DataFrame:
-        return self.spark.read.schema(self._STORED).parquet(*[self._state_path(s) for s in steps])
+    def _snapshot(self, step: int) -> int | None:
+        """The last complete snapshot up to ``step``."""
+        found = (int(n.removeprefix("step=")) for n in fs.list_names(self.spark, f"{self.root}/snapshots"))
+        for n in sorted((n for n in found if n <= step), reverse=True):
+            if fs.exists(self.spark, f"{self._path('snapshots', n)}/_SUCCESS"):
+                return n
+        return None
+
+    def _logged(self, steps: list[int]) -> DataFrame:
+        """The stored changes of ``steps`` with the number of their ``step``."""
+        if not steps:
+            return self.spark.createDataFrame([], self._STORED).withColumn("step", F.lit(0))
+        step = F.regexp_extract(F.col("_metadata.file_path"), r"/step=(\d+)/", 1).cast("int")
+        rows = self.spark.read.schema(self._STORED).parquet(*[self._path("changes", s) for s in steps])
+        return rows.select("*", step.alias("step"))
+
+    def _since(self, step: int) -> tuple[int | None, list[int]]:
+        """The snapshot that the state after ``step`` builds on, and the committed steps after it."""
+        base = self._snapshot(step)
+        return base, [s for s in self.committed_steps() if s <= step and (base is None or s > base)]
 
     def state(self, step: int | None = None) -> DataFrame:
         """The state after ``step`` (the last committed step when None; empty before any)."""
         if step is None:
             steps = self.committed_steps()
-            step = steps[-1] if steps else None
-        if step is None:
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self._stored([step]).select(*STATE_COLUMNS)
+            if not steps:
+                return self.spark.createDataFrame([], STATE_SCHEMA)
+            step = steps[-1]
+        base, later = self._since(step)
+        rows = self._logged(later)
+        if base is not None:
+            whole = self.spark.read.schema(STATE_SCHEMA).parquet(self._path("snapshots", base))
+            rows = rows.unionByName(whole.withColumns({"change": F.lit("same"), "step": F.lit(base)}))
+        value = F.struct("change", *STATE_COLUMNS[1:])
+        latest = rows.where(F.col("code").isNotNull()).groupBy("code").agg(F.max_by(value, F.col("step")).alias("_r"))
+        latest = latest.where(F.col("_r.change") != "delete").select("code", *[F.col(f"_r.{c}").alias(c) for c in STATE_COLUMNS[1:]])
+        return latest.unionByName(rows.where(F.col("code").isNull()).select(*STATE_COLUMNS))
 
     def history(self) -> DataFrame:
         """Rows each committed step created, with the step number as ``batch_id``."""
-        steps = self.committed_steps()
-        if not steps:
-            return self.spark.createDataFrame([], T.StructType([T.StructField("batch_id", T.IntegerType()), *STATE_SCHEMA.fields]))
-        created = self._stored(steps).where("new").withColumn("batch_id", F.regexp_extract(F.input_file_name(), r"/step=(\d+)/", 1).cast("int"))
-        return created.select("batch_id", *STATE_COLUMNS)
+        rows = self._logged(self.committed_steps()).where(F.col("change") != "delete")
+        return rows.select(F.col("step").alias("batch_id"), *STATE_COLUMNS)
+
+    def changes(self) -> DataFrame:
+        """What each committed step inserted, updated or deleted, with the step number as ``batch_id``."""
+        rows = self._logged(self.committed_steps()).where(F.col("change") != "same")
+        return rows.select(F.col("step").alias("batch_id"), "code", "change", *STATE_COLUMNS[1:])
 
     # -- work --------------------------------------------------------------
     def step(self, batch: DataFrame, step: int, prior_step: int | None = -1) -> None:
@@ -288,10 +339,15 @@ class StatusFold:
             earlier = [s for s in self.committed_steps() if s < step]
             prior_step = earlier[-1] if earlier else None
         prior = self.state(prior_step) if prior_step is not None else self.spark.createDataFrame([], STATE_SCHEMA)
-        created, carried = apply_status_batch(batch, prior)
-        nxt = created.withColumn("new", F.lit(True)).unionByName(carried.withColumn("new", F.lit(False)))
-        nxt.write.mode("overwrite").parquet(self._state_path(step))
+        status_changes(batch, prior).write.mode("overwrite").parquet(self._path("changes", step))
         fs.touch(self.spark, f"{self.root}/commits/{step}", str(step))
+        self._compact(step)
+
+    def _compact(self, step: int) -> None:
+        base, later = self._since(step)
+        logged = sum(fs.size_bytes(self.spark, self._path("changes", s)) for s in later)
+        if later and (base is None or logged >= fs.size_bytes(self.spark, self._path("snapshots", base))):
+            self.state(step).write.mode("overwrite").parquet(self._path("snapshots", step))
 
     def run(self, messages: DataFrame, through: int | None = None) -> int | None:
         """Apply every batch of ``messages`` after the last committed one, up to ``through``.
@@ -330,7 +386,7 @@ def pickup_stays(messages: DataFrame) -> DataFrame:
     merged before the shuffle, so a code is ordered over at most two entries for each instant.
     """
     date = F.col("date")
-    text = F.when(date.rlike(f"{MINUTE_DATE[:-1]}\\z"), F.concat(date, F.lit(":00Z"))).when(
+    text = F.when(date.rlike(MINUTE_DATE), F.concat(date, F.lit(":00Z"))).when(
         date.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"), F.concat(date, F.lit("Z"))
     )
     entries = (

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import eventlog as el
+from tidewater.operators import task_times, utilization
 from tidewater.session import work_dir
 from tidewater.sources.tables import read_table
 
@@ -98,6 +99,23 @@ def app_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return el.app_summary(events, el.job_summary(events), el.stage_summary(events))
 
 
+def executor_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Busy and idle time of every executor and how many tasks it ran at once, to size clusters."""
+    return utilization.executor_utilization(_events(spark, data_dir))
+
+
+def job_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stages that set each job's length, with waits and run times, to see where speeding up pays."""
+    return utilization.job_critical_path(_events(spark, data_dir))
+
+
+def task_times_by_workload(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Run times of each recurring workload's tasks over all applications, from summaries kept in the new folder ``store``."""
+    store = store or work_dir(spark, "task-times")
+    task_times.store_task_times(_events(spark, data_dir), store)
+    return task_times.task_times(spark, store)
+
+
 EVENT_LOG_FILE_ORDER_SQL = """
 WITH f AS (
   SELECT regexp_extract(path, '^(.*)/[^/]*$', 1) AS app_dir, regexp_extract(path, '[^/]*$', 0) AS file, count(*) AS lines
@@ -364,3 +382,50 @@ FROM r LEFT JOIN ex ON r.app_dir = ex.app_dir AND r.sql_id = ex.execution_id GRO
     map=JOB_STAGE_MAP_SQL,
     executions=SQL_EXECUTION_SUMMARY_SQL,
 )
+
+EXECUTOR_UTILIZATION_SQL = """
+WITH k AS MATERIALIZED (SELECT app_dir, json_extract_string(j, '$.Event') AS event, j FROM {kept}),
+r AS (SELECT app_dir, json_extract_string(j, '$."Task Info"."Executor ID"') AS id, json_extract(j, '$."Task Info"."Launch Time"')::BIGINT AS a,
+        json_extract(j, '$."Task Info"."Finish Time"')::BIGINT AS b FROM k WHERE event = 'SparkListenerTaskEnd'),
+runs AS (SELECT * FROM r WHERE b > a AND id IS NOT NULL),
+x AS (SELECT app_dir, event, json_extract_string(j, '$."Executor ID"') AS id, json_extract(j, '$.Timestamp')::BIGINT AS t FROM k WHERE event LIKE 'SparkListenerExecutor%'),
+ids AS (SELECT app_dir, id FROM runs UNION SELECT app_dir, id FROM x WHERE event = 'SparkListenerExecutorAdded' AND id IS NOT NULL),
+s AS (SELECT app_dir, id,
+        least((SELECT min(a) FROM runs q WHERE q.app_dir = i.app_dir AND q.id = i.id), (SELECT min(t) FROM x WHERE x.app_dir = i.app_dir AND x.id = i.id AND event LIKE '%Added')) AS a,
+        coalesce((SELECT max(t) FROM x WHERE x.app_dir = i.app_dir AND x.id = i.id AND event LIKE '%Removed'), (SELECT max(b) FROM runs q WHERE q.app_dir = i.app_dir)) AS e,
+        (SELECT max(b) FROM runs q WHERE q.app_dir = i.app_dir AND q.id = i.id) AS own,
+        coalesce((SELECT sum(b - a) FROM runs q WHERE q.app_dir = i.app_dir AND q.id = i.id), 0) AS total FROM ids i),
+p AS (SELECT app_dir, id, t, lead(t) OVER (PARTITION BY app_dir, id ORDER BY t) AS u
+      FROM (SELECT app_dir, id, a AS t FROM runs UNION SELECT app_dir, id, b FROM runs)),
+n AS (SELECT p.app_dir, p.id, p.t, p.u, count(*) AS running FROM p JOIN runs q ON q.app_dir = p.app_dir AND q.id = p.id AND q.a <= p.t AND q.b > p.t GROUP BY ALL),
+b AS (SELECT app_dir, id, sum(u - t)::BIGINT AS busy, max(running) AS peak FROM n GROUP BY 1, 2),
+f AS (SELECT s.*, greatest(e, a, own) AS z FROM s)
+SELECT f.app_dir, f.id, to_timestamp(f.a / 1000.0), to_timestamp(z / 1000.0), coalesce(busy, 0), z - f.a - coalesce(busy, 0), coalesce(peak, 0), total / nullif(z - f.a, 0)
+FROM f LEFT JOIN b ON b.app_dir = f.app_dir AND b.id = f.id
+""".format(kept=_KEPT_LINES_SQL)
+
+JOB_CRITICAL_PATH_SQL = f"""
+WITH RECURSIVE stages(app_dir, stage_id, attempt_id, n, d, begin_, end_, t, f, r, p, p1, p2, p3, s1, s2, s3, s4) AS ({STAGE_SUMMARY_SQL}),
+jobs(app_dir, job_id, submitted, c, d, r, e, x, n) AS ({JOB_SUMMARY_SQL}),
+owners AS (SELECT app_dir, stage_id, min(job_id) AS job_id FROM ({JOB_STAGE_MAP_SQL}) GROUP BY 1, 2),
+a AS MATERIALIZED (SELECT s.app_dir, job_id, s.stage_id, attempt_id, begin_, end_, row_number() OVER (PARTITION BY s.app_dir, job_id ORDER BY end_, s.stage_id, attempt_id) AS i
+      FROM stages s JOIN owners o ON o.app_dir = s.app_dir AND o.stage_id = s.stage_id WHERE begin_ IS NOT NULL AND end_ IS NOT NULL),
+prior AS MATERIALIZED (SELECT a.*, (SELECT max(b.i) FROM a b WHERE b.app_dir = a.app_dir AND b.job_id = a.job_id AND b.i < a.i AND b.end_ <= a.begin_) AS before FROM a),
+chain AS (
+  SELECT *, 0 AS back FROM prior WHERE i = (SELECT max(i) FROM a b WHERE b.app_dir = prior.app_dir AND b.job_id = prior.job_id)
+  UNION ALL SELECT p.*, c.back + 1 FROM chain c JOIN prior p ON p.app_dir = c.app_dir AND p.job_id = c.job_id AND p.i = c.before
+)
+SELECT c.app_dir, c.job_id, (max(back) OVER (PARTITION BY c.app_dir, c.job_id) - back + 1)::INTEGER, stage_id, attempt_id,
+  epoch_ms(begin_) - epoch_ms(coalesce(lag(end_) OVER (PARTITION BY c.app_dir, c.job_id ORDER BY back DESC), submitted)), epoch_ms(end_) - epoch_ms(begin_)
+FROM chain c JOIN jobs j ON j.app_dir = c.app_dir AND j.job_id = c.job_id
+"""
+
+RUNNING_JOB_WATCH_SQL = """
+WITH s AS (SELECT app_dir, json_extract(j, '$."Job ID"')::BIGINT AS job_id, json_extract(j, '$."Submission Time"')::BIGINT AS t FROM {kept} WHERE json_extract_string(j, '$.Event') = 'SparkListenerJobStart'),
+e AS (SELECT app_dir, json_extract(j, '$."Job ID"')::BIGINT AS job_id, json_extract(j, '$."Completion Time"')::BIGINT AS t, json_extract_string(j, '$."Job Result".Result') AS r
+      FROM {kept} WHERE json_extract_string(j, '$.Event') = 'SparkListenerJobEnd'),
+w AS (SELECT least((SELECT max(t) FROM s), (SELECT max(t) FROM e)) - 10000 AS t)
+SELECT s.app_dir, s.job_id, to_timestamp(s.t / 1000.0), to_timestamp(e.t / 1000.0), e.r
+FROM s LEFT JOIN e ON e.app_dir = s.app_dir AND e.job_id = s.job_id AND e.t BETWEEN s.t AND s.t + 30000, w
+WHERE s.t IS NOT NULL AND (e.t IS NOT NULL OR s.t + 30000 < w.t)
+""".format(kept=_KEPT_LINES_SQL)

@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.decode import utf8
+from tidewater.functions.time import floor_div
+from tidewater.operators.activity import active_counts, silences, store_active_days
 from tidewater.operators.aggregates import FoldAggregate, collect_by_key, distinct_by_key, latest_by_key
 from tidewater.operators.records import decode_readings
+from tidewater.session import work_dir
 from tidewater.sources.tables import read_table
 from tidewater.streaming.sinks import materialize
 
@@ -113,6 +116,23 @@ def late_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def meter_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every span of more than a day in which a meter sent no reading; meters that are still silent have no end."""
+    records = _records(spark, data_dir)
+    now = records.agg(F.unix_micros(F.max("timestamp"))).first()[0]
+    seen = decode_readings(records, keep=()).where("id is not null and second >= 0").select("id", "second")
+    return silences(seen, now or 0)
+
+
+def active_meters(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """About how many different meters reported per day, week and four weeks, from daily summaries kept in the new folder ``store``."""
+    store = store or work_dir(spark, "active-meters")
+    seen = decode_readings(_records(spark, data_dir), keep=("timestamp",)).where("id <> ''")
+    utc_day = F.date_add(F.lit("1970-01-01").cast("date"), floor_div(F.unix_seconds("timestamp"), 86_400).cast("int"))
+    store_active_days(seen.select(utc_day.alias("day"), "id"), store)
+    return active_counts(spark, store, "meters")
+
+
 def materialize_decoded_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every record, keep none (``noop`` sink), and report how many rows were computed."""
     seen = Observation("decoded")
@@ -251,3 +271,19 @@ WITH d AS (SELECT id, v, second FROM {_DECODED_WITH_TIME_SQL} WHERE second >= 0)
 SELECT id, to_timestamp(second // 3600 * 3600) AS hour, count(*), count(v), coalesce(sum(v), 0)::BIGINT, min(v), max(v)
 FROM d WHERE (second // 3600 + 1) * 3600 <= (SELECT max(second) FROM d) - 10 GROUP BY 1, 2
 """
+
+METER_SILENCES_SQL = f"""
+WITH d AS (SELECT DISTINCT id, second FROM {_DECODED_WITH_TIME_SQL} WHERE id IS NOT NULL AND second >= 0),
+n AS (SELECT epoch_us(max("timestamp")) AS now FROM meter_records),
+g AS (SELECT id, second, lead(second) OVER (PARTITION BY id ORDER BY second) AS next FROM d)
+SELECT id, to_timestamp(second), to_timestamp(next), (coalesce(next, now // 1000000) - second) // 3600 FROM g, n
+WHERE next - second > 86400 OR next IS NULL AND now - second * 1000000 > 86400000000
+"""
+
+#: Exact counts; the job's may differ from them by the error of its summaries.
+ACTIVE_METERS_SQL = f"""
+WITH d AS (SELECT DISTINCT id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day FROM {_DECODED_WITH_TIME_SQL} WHERE id <> ''),
+days AS (SELECT DISTINCT day FROM d)
+SELECT t.day, count(DISTINCT id) FILTER (WHERE d.day = t.day), count(DISTINCT id) FILTER (WHERE d.day > t.day - 7), count(DISTINCT id)
+FROM days t JOIN d ON d.day BETWEEN t.day - 27 AND t.day GROUP BY 1
+"""

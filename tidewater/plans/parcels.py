@@ -80,6 +80,11 @@ def parcel_status_history(spark: SparkSession, data_dir: str, state_dir: str | N
     return run_fold(spark, _messages(spark, data_dir), state_dir).history()
 
 
+def parcel_status_changes(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The change feed of the fold: per batch and code what was inserted, updated or deleted, for copies that follow it."""
+    return run_fold(spark, _messages(spark, data_dir), state_dir).changes()
+
+
 def parcel_status_fold_resume(
     spark: SparkSession, data_dir: str, stop_after: int = AUDIT_BATCH, state_dir: str | None = None
 ) -> DataFrame:
@@ -198,6 +203,17 @@ SELECT CAST(batch_id AS INTEGER) AS batch_id, code, date, pdd, currently_pdd, do
 FROM ({status_history_sql()}) WHERE touched
 """
 
+PARCEL_STATUS_CHANGES_SQL = f"""
+WITH h AS ({status_history_sql()}),
+k AS (SELECT *, lag(touched) OVER w AS had, lag((date, pdd, currently_pdd, dor)) OVER w AS old
+      FROM h WHERE code IS NOT NULL WINDOW w AS (PARTITION BY code ORDER BY batch_id)),
+c AS (SELECT *, CASE WHEN touched AND NOT coalesce(had, false) THEN 'insert' WHEN touched AND (date, pdd, currently_pdd, dor) IS DISTINCT FROM old THEN 'update'
+                     WHEN had AND NOT touched THEN 'delete' END AS change FROM k)
+SELECT CAST(batch_id AS INTEGER), code, change, if(touched, date, NULL), if(touched, pdd, NULL), if(touched, currently_pdd, NULL), if(touched, dor, NULL)
+FROM c WHERE change IS NOT NULL
+UNION ALL SELECT CAST(batch_id AS INTEGER), code, 'insert', date, pdd, currently_pdd, dor FROM h WHERE code IS NULL
+"""
+
 PARCEL_STATUS_STATE_SQL = status_state_sql()
 
 PARCEL_STATUS_AS_OF_AUDIT_BATCH_SQL = status_state_sql(AUDIT_BATCH)
