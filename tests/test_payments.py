@@ -63,3 +63,14 @@ def test_payment_quarantine_reasons(spark, tmp_path):
     df.write.parquet(str(tmp_path / "transaction_messages.parquet"))
     got = {r.offset: r.reason for r in payment_decode_quarantine(spark, str(tmp_path)).collect()}
     assert got == {0: "null_value", 1: "bad_json", 2: "bad_json", 3: "no_customer_id", 4: "no_total", 5: "key_mismatch", 6: "key_mismatch"}
+
+
+def test_last_of_repeated_members_counts(spark):
+    from pyspark.sql import functions as F
+
+    from tidewater.functions.json import json_number, with_json_object
+
+    # Made-up values: a repeated member is valid JSON, text after the object is not.
+    texts = ['{"customer_id":1,"total":2,"total":3}', '{"total":4} x', '{"total":5', '[{"total":6}]']
+    parsed = with_json_object(spark.createDataFrame([(t,) for t in texts], "t string"), F.col("t"), "v")
+    assert [r[0] for r in parsed.select(json_number(F.col("v"), "$.total")).collect()] == [3.0, None, None, None]

@@ -59,6 +59,10 @@ CASES = [
     (eventlogs.event_log_validation, eventlogs.EVENT_LOG_VALIDATION_SQL),
     (eventlogs.sql_execution_cost, eventlogs.SQL_EXECUTION_COST_SQL),
     (eventlogs.stage_skew_report, eventlogs.STAGE_SKEW_REPORT_SQL),
+    (eventlogs.executor_utilization, eventlogs.EXECUTOR_UTILIZATION_SQL),
+    (eventlogs.job_critical_path, eventlogs.JOB_CRITICAL_PATH_SQL),
+    (streams.running_job_watch, eventlogs.RUNNING_JOB_WATCH_SQL),
+    (meters.meter_silences, meters.METER_SILENCES_SQL),
 ]
 
 

@@ -123,7 +123,8 @@ def _random_batches(seed):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3, 4, 5])
-def test_fold_forms_match_python_model(spark, seed, tmp_path):
+def test_fold_forms_match_python_model(spark, seed, tmp_path, monkeypatch):
+    monkeypatch.setattr("tidewater.operators.status.LEAST_COMPACTED", seed)  # so that states are built from snapshots and changes
     batches = _random_batches(seed)
     flat = [(m, b, c, s) for b, ms in batches.items() for m, c, s in ms]
     df = spark.createDataFrame(flat, MSG)
@@ -134,6 +135,18 @@ def test_fold_forms_match_python_model(spark, seed, tmp_path):
     fold.run(df)
     assert rows(fold.state()) == tuples(final)
     assert rows(fold.history()) == tuples(history)
+    copy, nulls = {}, []  # a copy that only follows the changes
+    for r in sorted(fold.changes().collect(), key=lambda r: r.batch_id):
+        row = (r.code, r.date, r.pdd, r.currently_pdd, r.dor)
+        if r.code is None:
+            assert r.change == "insert"
+            nulls.append(row)
+            continue
+        assert r.change == ("insert" if r.code not in copy else "delete" if r.pdd is None else "update") and row != copy.get(r.code)
+        copy[r.code] = row
+        if r.change == "delete":
+            del copy[r.code]
+    assert tuples([*copy.values(), *nulls]) == tuples(final)
 
 
 def test_fold_resume_and_closed_form_agree_on_table(spark, sf001, tmp_path):
@@ -162,3 +175,30 @@ def test_fold_run_again_applies_batches_added_since(spark, sf001):
     late = msgs.limit(1).withColumn("batch_id", F.lit(2))
     with pytest.raises(ValueError, match="in order"):
         fold.run(msgs.unionByName(late))
+
+
+def test_a_step_writes_only_the_codes_of_its_batch(spark, tmp_path):
+    messages = [(i, 1, f"c{i}", [("PDD", "2022-12-01 10:00")]) for i in range(500)] + [(900, 2, "c7", [("DOR", "2022-12-02 10:00")]), (901, 2, "c8", [])]
+    fold = StatusFold(spark, str(tmp_path / "fold"))
+    fold.run(spark.createDataFrame(messages, MSG))
+    second = spark.read.parquet(str(tmp_path / "fold/changes/step=2"))
+    assert rows(second.select("code", "change", "dor")) == tuples([("c7", "update", True), ("c8", "delete", None)])
+    assert fold.state().count() == 499
+
+
+def test_change_feed_matches_sql(spark, data_root):
+    import duckdb
+
+    from tidewater.plans import parcels
+
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW status_batches AS FROM '{data_root}/odd/status_batches.parquet' WHERE batch_id <= 25")
+    fold = parcels.run_fold(spark, spark.read.parquet(f"{data_root}/odd/status_batches.parquet"), through=25)
+    assert rows(fold.changes()) == tuples(con.execute(parcels.PARCEL_STATUS_CHANGES_SQL).fetchall())
+
+
+def test_dates_with_a_line_feed_are_not_in_minute_format(spark):
+    from tidewater.operators.status import status_problems
+
+    df = spark.createDataFrame([(1, 1, "a", [("PDD", "2022-12-01 10:00\n")]), (2, 1, "a", [("PDD", "2022-12-01 10:00")])], MSG)
+    assert [r.msg_id for r in status_problems(df).where("bad_date").collect()] == [1]

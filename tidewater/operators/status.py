@@ -40,6 +40,9 @@ DELIVERED = "DOR"
 #: Dates the fold expects: ``YYYY-MM-DD HH:MM``.
 MINUTE_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}\z"
 
+#: Steps that a new snapshot of the state takes in, at least.
+LEAST_COMPACTED = 16
+
 STATE_SCHEMA = T.StructType(
     [
         T.StructField("code", T.StringType()),
@@ -119,24 +122,31 @@ def apply_status_batch(batch: DataFrame, state: DataFrame) -> tuple[DataFrame, D
     return created, carried
 
 
+def _named_codes(messages: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key the decisive ``status`` and ``date``, and whether there was any entry (``_touched``); without one the code is deleted."""
+    entries = messages.select("msg_id", *keys, F.posexplode_outer("statuses").alias("pos", "_entry"))
+    entries = entries.select("msg_id", *keys, "pos", F.col("_entry.status").alias("status"), F.col("_entry.date").alias("date"))
+    reduced = entries.groupBy(*keys).agg(_decisive(F.col("pos").isNotNull()).alias("_s"), F.count("pos").alias("_entries"))
+    return reduced.select(*keys, "_s.status", "_s.date", (F.col("_entries") > 0).alias("_touched"))
+
+
 def status_changes(batch: DataFrame, state: DataFrame) -> DataFrame:
     """What one batch of messages does to ``state``: the next rows of the codes it names, with ``change``.
 
     ``change`` is "insert", "update", "delete" (the other columns are null then) or "same" for a row
-    that is written again unchanged.  Rows of a null code are inserted by every batch anew.  Only
-    the batch's codes are looked up in ``state``.
+    that is written again unchanged.  Rows of a null code are inserted by every batch anew.
     """
-    named = batch.select("code").where(F.col("code").isNotNull()).distinct()
-    before = state.join(named, "code", "left_semi")
-    created, _ = apply_status_batch(batch, before)
     row = F.struct(*STATE_COLUMNS[1:])
-    both = before.select("code", row.alias("_old")).join(created.select("code", row.alias("_new")), "code", "full")
+    joined = _named_codes(batch, ["code"]).join(state.select("code", row.alias("_old")), "code", "left")
+    prior = lambda flag: F.coalesce(F.col(f"_old.{flag}"), F.lit(False))
+    new = F.when(F.col("_touched"), F.struct(*_transition(F.col("status"), F.col("date"), prior("pdd"), prior("currently_pdd"))))
     change = (
         F.when(F.col("_new").isNull(), "delete")
         .when(F.col("_old").isNull(), "insert")
         .when(F.col("_old").eqNullSafe(F.col("_new")), "same")
         .otherwise("update")
     )
+    both = joined.select("code", "_old", new.alias("_new")).where("_old is not null or _new is not null")
     return both.select("code", *[F.col(f"_new.{c}").alias(c) for c in STATE_COLUMNS[1:]], change.alias("change"))
 
 
@@ -152,22 +162,7 @@ def status_history(messages: DataFrame, through: int | None = None, with_deletio
     """
     if through is not None:
         messages = messages.where(F.col("batch_id") <= F.lit(through))
-    entries = messages.select(
-        "msg_id", "batch_id", "code", F.posexplode_outer("statuses").alias("_pos", "_entry")
-    ).select(
-        "msg_id",
-        "batch_id",
-        "code",
-        F.col("_pos").alias("pos"),
-        F.col("_entry.status").alias("status"),
-        F.col("_entry.date").alias("date"),
-    )
-    present = F.col("pos").isNotNull()
-    per_batch = (
-        entries.groupBy("batch_id", "code")
-        .agg(_decisive(present).alias("_s"), F.count("pos").alias("_entries"))
-        .select("batch_id", "code", "_s.status", "_s.date", (F.col("_entries") > 0).alias("_touched"))
-    )
+    per_batch = _named_codes(messages, ["batch_id", "code"])
 
     keyed = per_batch.where(F.col("code").isNotNull())
     by_code = Window.partitionBy("code").orderBy("batch_id")
@@ -261,8 +256,9 @@ class StatusFold:
         commits/<n>           marker written once step n's changes are complete
 
     A step writes only the codes of its batch.  Its prior state is the last snapshot and the
-    changes since.  A new snapshot is written when these have grown to the size of the last one,
-    so that all snapshots together take no more than a small multiple of the changes.  A step
+    changes since.  A new snapshot is written when these have grown to the size of the last one
+    (and to ``LEAST_COMPACTED`` steps), so that all snapshots together take no more than a small
+    multiple of the changes.  A step
     whose marker is missing is redone from scratch on restart, and redoing a step gives the same
     changes, which makes the fold safe to resume and to retry.
     """
@@ -308,15 +304,20 @@ class StatusFold:
             if not steps:
                 return self.spark.createDataFrame([], STATE_SCHEMA)
             step = steps[-1]
-        base, later = self._since(step)
+        return self._built(*self._since(step))
+
+    def _built(self, base: int | None, later: list[int], codes: DataFrame | None = None) -> DataFrame:
+        """The state made up of a snapshot and later steps, or its rows of some ``codes`` only."""
         rows = self._logged(later)
         if base is not None:
             whole = self.spark.read.schema(STATE_SCHEMA).parquet(self._path("snapshots", base))
-            rows = rows.unionByName(whole.withColumns({"change": F.lit("same"), "step": F.lit(base)}))
-        value = F.struct("change", *STATE_COLUMNS[1:])
-        latest = rows.where(F.col("code").isNotNull()).groupBy("code").agg(F.max_by(value, F.col("step")).alias("_r"))
-        latest = latest.where(F.col("_r.change") != "delete").select("code", *[F.col(f"_r.{c}").alias(c) for c in STATE_COLUMNS[1:]])
-        return latest.unionByName(rows.where(F.col("code").isNull()).select(*STATE_COLUMNS))
+            rows = rows.unionByName(whole.withColumns({"change": F.lit("same"), "step": F.lit(base)})) if later else whole
+        keyed = rows.where(F.col("code").isNotNull()) if codes is None else rows.join(codes, "code", "left_semi")
+        if later:
+            value = F.struct("change", *STATE_COLUMNS[1:])
+            latest = keyed.groupBy("code").agg(F.max_by(value, F.col("step")).alias("_r")).where(F.col("_r.change") != "delete")
+            keyed = latest.select("code", *[F.col(f"_r.{c}").alias(c) for c in STATE_COLUMNS[1:]])
+        return keyed if codes is not None else keyed.unionByName(rows.where(F.col("code").isNull()).select(*STATE_COLUMNS))
 
     def history(self) -> DataFrame:
         """Rows each committed step created, with the step number as ``batch_id``."""
@@ -338,16 +339,18 @@ class StatusFold:
         if prior_step == -1:
             earlier = [s for s in self.committed_steps() if s < step]
             prior_step = earlier[-1] if earlier else None
-        prior = self.state(prior_step) if prior_step is not None else self.spark.createDataFrame([], STATE_SCHEMA)
+        base, later = (None, []) if prior_step is None else self._since(prior_step)
+        prior = self._built(base, later, batch.select("code"))
         status_changes(batch, prior).write.mode("overwrite").parquet(self._path("changes", step))
         fs.touch(self.spark, f"{self.root}/commits/{step}", str(step))
-        self._compact(step)
-
-    def _compact(self, step: int) -> None:
-        base, later = self._since(step)
-        logged = sum(fs.size_bytes(self.spark, self._path("changes", s)) for s in later)
-        if later and (base is None or logged >= fs.size_bytes(self.spark, self._path("snapshots", base))):
-            self.state(step).write.mode("overwrite").parquet(self._path("snapshots", step))
+        self._compact(step, base, [*later, step])
+
+    def _compact(self, step: int, base: int | None, later: list[int]) -> None:
+        size = lambda kind, s: fs.size_bytes(self.spark, self._path(kind, s))
+        if len(later) < LEAST_COMPACTED:
+            return
+        if base is None or sum(size("changes", s) for s in later) >= size("snapshots", base):
+            self._built(base, later).write.mode("overwrite").parquet(self._path("snapshots", step))
 
     def run(self, messages: DataFrame, through: int | None = None) -> int | None:
         """Apply every batch of ``messages`` after the last committed one, up to ``through``.
