@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -107,6 +108,13 @@ def test_byte_bpe_equals_the_library_and_decodes_back(docs, texts, vocabularies)
     assert got == {i: (encode(t or "").tolist(), (t or "").encode()) for i, t in texts.items()}
 
 
+def test_ascii_texts_are_parted_by_the_same_rule():
+    every, draw = regex.compile(vocabulary.SPLIT_PATTERN).findall, random.Random(1)
+    for _ in range(20_000):
+        text = "".join(draw.choice([chr(draw.randrange(128)), draw.choice(" \n\t'stredvml\x1ca0é")]) for _ in range(draw.randrange(12)))
+        assert vocabulary.splitter()(text) == every(text)
+
+
 def test_very_long_words_are_merged_in_few_steps(spark, vocabularies):
     encode = vocabulary.encoder(vocabulary.read_ranks(vocabularies[1]))
     made = ["x" * 100_000, "ab" * 20_000 + "a", "=" * 77, *("".join(DRAW.choices("abcdehinorst", k=n)) for n in (65, 66, 300, 2000)), "\U0001f600" * 30]

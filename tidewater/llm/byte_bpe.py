@@ -11,14 +11,14 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.vocabulary import SPLIT_PATTERN, read_ranks
+from tidewater.llm.vocabulary import read_ranks, splitter
 
 #: Documents (expected number) whose words are counted to find frequent ones.
 SAMPLE = 20_000
@@ -126,7 +126,7 @@ def frequent_words(texts: DataFrame, most: int = FREQUENT) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = regex.compile(SPLIT_PATTERN).findall
+        split = splitter()
         for batch in batches:
             seen = Counter()
             for text in batch.column(0):
@@ -159,41 +159,40 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
     known_ids = docs.sparkSession.sparkContext.broadcast((values.astype(np.int32), offsets.astype(np.int64)))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find, number = regex.compile(SPLIT_PATTERN).findall, known.value
-
-        class Others(dict):
+        class Numbers(dict):
             def __missing__(self, word: str) -> int:
-                self[word] = k = len(number) + len(self)
+                self[word] = k = len(self)
                 return k
 
-        others, ids, sizes, places, held = Others(), [], [], [], 0
+        find, common = splitter(), len(known.value)
+        numbers, ids, sizes, places, held = Numbers(known.value), [], [], [], 0
 
         def row() -> pa.RecordBatch:
-            flat = np.concatenate(places) if places else np.zeros(0, np.int32)
-            columns = (list(others), pa.string()), (ids, pa.int64()), (sizes, pa.int32()), (flat, pa.int32())
-            return pa.RecordBatch.from_arrays([pa.array([c], pa.list_(t)) for c, t in columns], names=["words", "docs", "sizes", "places"])
+            others = list(islice(numbers, common, None))
+            columns = (others, pa.list_(pa.string())), (ids, pa.list_(pa.int64())), (sizes, pa.list_(pa.int32())), (b"".join(places), pa.binary())
+            return pa.RecordBatch.from_arrays([pa.array([c], t) for c, t in columns], names=["words", "docs", "sizes", "places"])
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
                 text = text.as_py() or ""
-                place = [number[w] if w in number else others[w] for w in find(text)]
+                place = np.fromiter(map(numbers.__getitem__, find(text)), np.int32)
                 ids.append(doc_id.as_py())
                 sizes.append(len(place))
-                places.append(np.array(place, np.int32))
+                places.append(place)
                 held += len(text)
                 if held > BATCH_CHARS:
                     yield row()
-                    others, ids, sizes, places, held = Others(), [], [], [], 0
+                    numbers, ids, sizes, places, held = Numbers(known.value), [], [], [], 0
         yield row()
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, ends = known_ids.value
         for batch in batches:
             for r in range(batch.num_rows):
-                own, docs_, sizes, places = (batch.column(c)[r].values for c in ("coded", "docs", "sizes", "places"))
+                own, docs_, sizes = (batch.column(c)[r].values for c in ("coded", "docs", "sizes"))
                 values, offsets = _flat(own) if len(own) else (np.zeros(0, np.int32), np.zeros(1, np.int64))
                 values, offsets = np.concatenate([common, values]), np.concatenate([ends, ends[-1] + offsets[1:]])
-                places, first = places.to_numpy(), np.concatenate([[0], np.cumsum(sizes.to_numpy())])
+                places, first = np.frombuffer(batch.column("places")[r].as_buffer(), np.int32), np.concatenate([[0], np.cumsum(sizes.to_numpy())])
                 for a in range(0, len(docs_), 500):
                     b = min(a + 500, len(docs_))
                     place = places[first[a] : first[b]]
@@ -204,7 +203,7 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
                     rows = pa.Array.from_buffers(pa.binary(), b - a, [None, pa.py_buffer(edges), pa.py_buffer(tokens.astype("<i4"))])
                     yield pa.RecordBatch.from_arrays([docs_.slice(a, b - a), rows], names=["doc_id", "ids"])
 
-    batches = source.mapInArrow(split, "words array<string>, docs array<long>, sizes array<int>, places array<int>")
+    batches = source.mapInArrow(split, "words array<string>, docs array<long>, sizes array<int>, places binary")
     coded = batches.select(encode_words(F.col("words"), ranks).alias("coded"), "docs", "sizes", "places")
     if decoded:
         return coded.mapInArrow(lambda batches: _decoded(assemble(batches), ranks_path), DECODED)
