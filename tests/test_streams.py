@@ -1,10 +1,11 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tests.helpers import rows, tuples
-from tidewater.operators.status import status_as_of
+from tidewater.operators.status import StatusFold, status_as_of
 from tidewater.session import work_dir
 from tidewater.sources.topics import BROKER_RECORD_SCHEMA
 from tidewater.streaming.control import state_partitions
@@ -79,6 +80,24 @@ def test_stream_fold_equals_batch_fold(spark, sf001):
     assert rows(fold.state(steps[-1])) == before
 
 
+def test_stream_goes_on_from_a_backfilled_state(spark, sf001, tmp_path):
+    from tidewater.plans import streams
+
+    # Batches 50 to 66 keep the run short; a restart with batches added since goes on where the first run stopped.
+    msgs = spark.read.parquet(f"{sf001}/status_batches.parquet").where("batch_id between 50 and 66").cache()
+    root = work_dir(spark, "test-backfill")
+    for last in (64, 66):
+        folder = tmp_path / str(last)
+        msgs.where(F.col("batch_id") <= last).write.parquet(str(folder / "status_batches.parquet"))
+        assert rows(streams.parcel_status_backfilled_stream(spark, str(folder), root)) == rows(status_as_of(msgs, last))
+    fold = StatusFold(spark, f"{root}/state")
+    later = fold.committed_steps()[1:]
+    assert fold.committed_steps()[0] == 62 and len(later) == msgs.where("batch_id > 62").select("batch_id").distinct().count()
+    assert {r.batch_id for r in fold.history().select("batch_id").distinct().collect()} <= set(later)
+    with pytest.raises(ValueError, match="steps of its own"):
+        fold.load(fold.state(), 99)
+
+
 def test_memory_and_parquet_sinks(spark, tmp_path):
     from tidewater.streaming.sinks import write_stream
 

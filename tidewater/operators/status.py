@@ -352,6 +352,22 @@ class StatusFold:
         if base is None or sum(size("changes", s) for s in later) >= size("snapshots", base):
             self._built(base, later).write.mode("overwrite").parquet(self._path("snapshots", step))
 
+    def load(self, state: DataFrame, step: int) -> None:
+        """Take a state worked out elsewhere as the one after ``step``, for later steps to go on from.
+
+        Only a fold without steps takes one in; one that holds ``step`` already keeps what it has, so
+        that a restart may call this again.  The loaded state is no change: history and change feed
+        begin with the step after it.
+        """
+        done = self.committed_steps()
+        if step in done:
+            return
+        if done:
+            raise ValueError(f"the fold has steps of its own (the last is {done[-1]}); load a state into an empty folder")
+        state.select(*STATE_COLUMNS).write.mode("overwrite").parquet(self._path("snapshots", step))
+        self.spark.createDataFrame([], self._STORED).write.mode("overwrite").parquet(self._path("changes", step))
+        fs.touch(self.spark, f"{self.root}/commits/{step}", str(step))
+
     def run(self, messages: DataFrame, through: int | None = None) -> int | None:
         """Apply every batch of ``messages`` after the last committed one, up to ``through``.
 
