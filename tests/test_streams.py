@@ -153,3 +153,24 @@ def test_hourly_replay_emits_one_hour_per_trigger_over_a_restart(spark, tmp_path
     want = [(T0 + dt.timedelta(hours=k), *row) for k, emitted in enumerate(EMITTED) for row in emitted]
     assert rows(streams._trigger_rows(spark, root)) == tuples(want)
     assert spark.read.parquet(f"{root}/out").select("batch_id", "trigger_hour").distinct().count() == 4
+
+
+def test_late_rows_are_the_pairs_that_the_stream_lost(spark, tmp_path):
+    from tidewater.plans import streams
+    from tidewater.plans.points import point_pairs
+
+    def at(day, hour=0):
+        return T0 + dt.timedelta(days=day, hours=hour)
+
+    # Made-up events: point 1 comes again a week late, point 2 and scan 11 come only then.
+    points = [(1, at(0), 7, at(0, 1)), (1, at(0), 7, at(7)), (2, at(0), 7, at(7)), (3, at(4), 7, at(4)), (4, at(5), None, at(5))]
+    scans = [(10, True, 7, at(0, 2), at(0, 3)), (11, True, 7, at(0, 2), at(7)), (12, True, 7, at(4, 1), at(4, 2)), (13, True, 8, at(5), at(5))]
+    p = spark.createDataFrame(points, streams.POINT_EVENT_SCHEMA)
+    s = spark.createDataFrame(scans, streams.PARCEL_EVENT_SCHEMA)
+    p.write.parquet(str(tmp_path / "point_events.parquet"))
+    s.write.parquet(str(tmp_path / "parcel_events.parquet"))
+    root = work_dir(spark, "test-late")
+    lost = rows(streams.point_parcel_join_late_rows(spark, str(tmp_path), root))
+    streamed = rows(spark.read.parquet(f"{root}/out").select(*streams.PAIR_COLUMNS))
+    assert lost == rows(point_pairs(p, s)) - streamed
+    assert sum(lost.values()) == 5 and sum(streamed.values()) == 2
