@@ -174,3 +174,11 @@ def test_late_rows_are_the_pairs_that_the_stream_lost(spark, tmp_path):
     streamed = rows(spark.read.parquet(f"{root}/out").select(*streams.PAIR_COLUMNS))
     assert lost == rows(point_pairs(p, s)) - streamed
     assert sum(lost.values()) == 5 and sum(streamed.values()) == 2
+
+
+def test_joins_of_small_inputs_use_all_cores(spark):
+    from tidewater.plans import streams
+
+    replay = Replay(spark, _records(spark, BATCHES), F.col("trigger"), f"{work_dir(spark, 'test-cores')}/replay")
+    assert replay.state_partitions() == 1
+    assert streams._join_partitions(spark, replay) == spark.sparkContext.defaultParallelism
