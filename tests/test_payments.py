@@ -1,6 +1,8 @@
+from pyspark.sql import functions as F
+
 from tests.helpers import rows, tuples
 from tidewater.operators.records import decode_payments, decode_registrations
-from tidewater.plans.payments import latest_names, payment_join
+from tidewater.plans.payments import customer_payment_join_batch, latest_names, payment_join, payment_join_latest_name
 
 
 def _msgs(spark, data):
@@ -74,3 +76,21 @@ def test_last_of_repeated_members_counts(spark):
     texts = ['{"customer_id":1,"total":2,"total":3}', '{"total":4} x', '{"total":5', '[{"total":6}]']
     parsed = with_json_object(spark.createDataFrame([(t,) for t in texts], "t string"), F.col("t"), "v")
     assert [r[0] for r in parsed.select(json_number(F.col("v"), "$.total")).collect()] == [3.0, None, None, None]
+
+
+def test_payments_are_not_sent_whole_to_every_task(spark, tmp_path):
+    # Made-up messages, several times as large as what may be sent to every task.
+    key = F.col("id").cast("string").cast("binary")
+    head = [F.lit(0).alias("partition"), F.col("id").alias("offset"), F.lit(None).cast("timestamp").alias("timestamp"), key.alias("key")]
+    total = F.concat(F.lit('{"customer_id": '), F.col("id"), F.lit(', "total": 1.5}')).cast("binary")
+    spark.range(20000).select(*head, total.alias("value")).write.parquet(f"{tmp_path}/transaction_messages.parquet")
+    spark.range(20000).select(*head, F.lit("n" * 50).cast("binary").alias("value")).write.parquet(f"{tmp_path}/customer_messages.parquet")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50000")
+    try:
+        for job in (customer_payment_join_batch, payment_join_latest_name):
+            joined = job(spark, str(tmp_path))
+            assert joined.count() == 20000
+            assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)

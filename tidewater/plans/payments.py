@@ -55,10 +55,14 @@ WHERE key IS NOT NULL GROUP BY key
 
 
 def payment_join(registrations: DataFrame, payments: DataFrame) -> DataFrame:
-    """Every registration paired with every payment of the same non-null key: ``key, name, total``."""
+    """Every registration paired with every payment of the same non-null key: ``key, name, total``.
+
+    Decoded payments seem much smaller to the optimizer than they are, so it would send them all to
+    every task.  Both sides are therefore sorted and merged, in memory that does not grow with them.
+    """
     names = registrations.where(F.col("key").isNotNull()).select("key", "name")
     totals = payments.where(F.col("key").isNotNull()).select("key", "total")
-    return names.join(totals, "key", "inner").select("key", "name", "total")
+    return names.join(totals.hint("merge"), "key", "inner").select("key", "name", "total")
 
 
 def customer_payment_join_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +135,7 @@ def payment_join_latest_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment with its key's current name (payments of unknown or null keys dropped)."""
     pays = _payments(spark, data_dir).where(F.col("key").isNotNull())
     names = latest_names(_registrations(spark, data_dir)).select("key", "name")
-    return pays.join(names, "key", "inner").select("partition", "offset", "key", "name", "total")
+    return pays.hint("merge").join(names, "key", "inner").select("partition", "offset", "key", "name", "total")
 
 
 def customer_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
